@@ -72,7 +72,7 @@ def decode_records(frame: DataFrame, text: str, keep: list[str]) -> DataFrame:
         _typed(F.col("_level"), "STRING", "string").alias("log_level"),
         _typed(F.col("_server"), "STRING", "string").alias("server_name"),
         _typed(J.node(F.col("_data"), "$.status"), "STRING", "string").alias("status"),
-        F.to_json(F.col("_data")).alias("data"),
+        "_data",
     )
     text_col = F.col("_text")
     reason = (
@@ -85,13 +85,20 @@ def decode_records(frame: DataFrame, text: str, keep: list[str]) -> DataFrame:
         )
         .when(F.col("ts").isNull(), F.lit("bad_time"))
     )
-    return typed.select(
-        *keep,
+    fields = [
         reason.alias("reason"),
-        "ts", "action",
+        F.col("ts"), F.col("action"),
         flow_of(F.col("action")).alias("flow"),
         step_of(F.col("action")).alias("step"),
-        "log_level", "server_name", "user_id", "request_id", "status", "data",
+        *[F.col(c) for c in ("log_level", "server_name", "user_id", "request_id", "status")],
+    ]
+    # One-element inline: filters on the decoded columns stay above this node instead of
+    # being pushed into the scan with the JSON parse inlined once per column reference.
+    # The payload rides beside it and is serialized only when a query selects ``data``.
+    barrier = typed.select(*keep, "_data", F.inline(F.array(F.struct(*fields))))
+    return barrier.select(
+        *keep, "reason", "ts", "action", "flow", "step", "log_level", "server_name",
+        "user_id", "request_id", "status", F.to_json(F.col("_data")).alias("data"),
     )
 
 
@@ -124,3 +131,21 @@ def parse_logs(messages: DataFrame) -> DataFrame:
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Messages that ``parse_logs`` rejects, unchanged, with the reason."""
     return rejected(decode_messages(messages))
+
+
+def mentioning(messages: DataFrame, actions: list[str] | tuple[str, ...]) -> DataFrame:
+    """Messages that can hold one of ``actions``: a cheap text test run before any JSON parse.
+
+    An action name can only be spelled differently in JSON through ``\\u`` escapes, so a
+    message that contains neither the name nor an escape cannot carry that action. Jobs that
+    need a few actions parse a small share of the log this way.
+    """
+    cond = F.col("value").contains("\\u")
+    for a in actions:
+        cond = cond | F.col("value").contains(f'"{a}"')
+    return messages.where(cond)
+
+
+def parse_actions(messages: DataFrame, actions: list[str] | tuple[str, ...]) -> DataFrame:
+    """Rows of ``parse_logs`` whose action is one of ``actions``."""
+    return parse_logs(mentioning(messages, actions)).where(F.col("action").isin(*actions))
