@@ -70,3 +70,32 @@ def error_rates(log: DataFrame, size: str = "1 hour") -> DataFrame:
             "replies", "failed", (F.col("failed") / F.col("replies")).alias("failure_rate"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the canonical log CTE ``log``; windows of one hour.
+ACTIVE_VIEWERS_SQL = """
+SELECT to_timestamp(h * 3600) AS window_start, to_timestamp(h * 3600 + 3600) AS window_end,
+       count(DISTINCT user_id) AS viewers
+FROM (SELECT floor(epoch_us(ts) / 3600e6)::BIGINT AS h, user_id FROM log
+      WHERE action IN ('CatalogReq', 'CatalogProductReq', 'CardListReq'))
+GROUP BY h
+"""
+
+OPERATION_COUNTS_SQL = """
+SELECT to_timestamp(h * 3600) AS window_start, to_timestamp(h * 3600 + 3600) AS window_end,
+       flow, action_type, count(*) AS operations
+FROM (SELECT floor(epoch_us(ts) / 3600e6)::BIGINT AS h, flow,
+             CASE WHEN action = 'OrderActionReq' AND json_type(data, '$.actionType') = 'VARCHAR'
+                  THEN json_extract_string(data, '$.actionType') END AS action_type
+      FROM log WHERE step = 0)
+GROUP BY h, flow, action_type
+"""
+
+ERROR_RATES_SQL = """
+SELECT to_timestamp(h * 3600) AS window_start, to_timestamp(h * 3600 + 3600) AS window_end, flow,
+       count(*) AS replies, count(*) FILTER (WHERE status = 'Invalid') AS failed,
+       count(*) FILTER (WHERE status = 'Invalid') / count(*) AS failure_rate
+FROM (SELECT floor(epoch_us(ts) / 3600e6)::BIGINT AS h, flow, status FROM log
+      WHERE flow IS NOT NULL AND status IS NOT NULL)
+GROUP BY h, flow
+"""

@@ -163,3 +163,89 @@ def unauthenticated_activity(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKE
     return scanned.where(F.col("_req") & ~F.coalesce(F.col("_open"), F.lit(False))).select(
         "user_id", "seq", "ts", "request_id", "flow", "action"
     )
+
+
+# Reference SQL (DuckDB) over the canonical log CTE ``log`` (see ``parse.over_log``).
+LOGIN_STEPS_SQL = """
+SELECT seq, user_id, ts, action,
+       CASE action WHEN 'LoginReq' THEN 'initialRequest' WHEN 'LoginDbReq' THEN 'dbRequest'
+                   WHEN 'LoginRep' THEN 'dbResponse' WHEN 'LogoutReq' THEN 'logoutRequest'
+                   ELSE 'unknownCommand' END AS state,
+       CASE action WHEN 'LoginReq' THEN 0 WHEN 'LoginDbReq' THEN 1 WHEN 'LoginRep' THEN 2
+                   WHEN 'LogoutReq' THEN 3 ELSE 4 END AS login_step,
+       CASE WHEN action = 'LoginRep' THEN coalesce(status = 'Valid', false)
+            WHEN action IN ('LoginReq', 'LoginDbReq', 'LogoutReq') THEN true ELSE false END AS ok
+FROM log WHERE server_name = 'Login'
+"""
+
+LOGIN_STATE_SQL = f"""
+SELECT seq, user_id, ts, login_step,
+       coalesce(action = 'LoginRep' AND ok
+                AND lag(login_step, 1) OVER w = 1 AND lag(login_step, 2) OVER w = 0, false) AS online
+FROM ({LOGIN_STEPS_SQL})
+WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)
+"""
+
+COUNT_ONLINE_USERS_SQL = f"""
+SELECT (SELECT max(ts) FROM log) AS as_of,
+       count(*) FILTER (WHERE last_online) AS online_users
+FROM (SELECT user_id, arg_max(online, (ts, seq)) AS last_online
+      FROM ({LOGIN_STATE_SQL}) WHERE ts <= (SELECT max(ts) FROM log) GROUP BY user_id)
+"""
+
+USERS_SPEND_TIME_ONLINE_SQL = """
+SELECT user_id, date_trunc('second', ts) AS time,
+       (epoch(date_trunc('second', ts)) - epoch(date_trunc('second', login_ts)))::BIGINT AS spent
+FROM (
+    SELECT user_id, ts, action,
+           last_value(CASE WHEN action = 'LoginReq' THEN ts END IGNORE NULLS) OVER (
+               PARTITION BY user_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS login_ts
+    FROM log WHERE action IN ('LoginReq', 'LogoutReq')
+)
+WHERE action = 'LogoutReq' AND login_ts IS NOT NULL
+"""
+
+TIME_ON_SITE_SQL = f"""
+SELECT user_id, count(*) AS sessions, sum(spent)::BIGINT AS total_spent
+FROM ({USERS_SPEND_TIME_ONLINE_SQL}) GROUP BY user_id
+"""
+
+SESSION_DURATIONS_SQL = """
+SELECT user_id, prev_seq AS login_seq, seq AS logout_seq, prev_ts AS login_ts, ts AS logout_ts,
+       (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS duration
+FROM (
+    SELECT user_id, seq, ts, is_login,
+           lag(is_login) OVER w AS prev_login, lag(seq) OVER w AS prev_seq, lag(ts) OVER w AS prev_ts
+    FROM (SELECT user_id, seq, ts, action = 'LoginRep' AS is_login FROM log
+          WHERE (action = 'LoginRep' AND status = 'Valid') OR action = 'LogoutReq')
+    WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)
+)
+WHERE NOT is_login AND prev_login
+"""
+
+FAILED_LOGIN_BURSTS_SQL = """
+SELECT user_id, to_timestamp(start_s) AS window_start, to_timestamp(start_s + 30) AS window_end,
+       count(*) AS failures
+FROM (
+    SELECT user_id, floor(epoch_us(ts) / 1e6)::BIGINT - k AS start_s
+    FROM log, range(0, 30) r(k)
+    WHERE action = 'LoginRep' AND status = 'Invalid'
+)
+GROUP BY user_id, start_s HAVING count(*) > 3
+"""
+
+UNAUTHENTICATED_ACTIVITY_SQL = """
+SELECT user_id, seq, ts, request_id, flow, action
+FROM (
+    SELECT *, last_value(access IGNORE NULLS) OVER (
+               PARTITION BY user_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS open_access
+    FROM (SELECT user_id, seq, ts, request_id, flow, action, step,
+                 CASE WHEN action = 'LoginRep' AND status = 'Valid' THEN true
+                      WHEN action = 'LogoutRep' AND status = 'Valid' THEN false END AS access
+          FROM log)
+)
+WHERE step = 0 AND flow IN ('catalog', 'product', 'cart_action', 'cart_list', 'order', 'payment')
+  AND NOT coalesce(open_access, false)
+"""

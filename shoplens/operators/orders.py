@@ -199,3 +199,111 @@ def repeated_payment_failures(failures: DataFrame, at_least: int = 2) -> DataFra
         .agg(F.count(F.lit(1)).alias("failures"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .where(F.col("failures") >= at_least)
     )
+
+
+# Reference SQL (DuckDB) over the canonical log CTE ``log``. ``REQUESTS_SQL`` is also the
+# body of a ``reqs`` CTE for the order checks below (see ``over_requests``).
+def _requests_sql() -> str:
+    from shoplens.operators.payloads import REQUEST_ARGUMENTS_SQL
+
+    return f"""
+SELECT user_id, request_id, flow, ts, seq, records,
+       a.product_id, a.cart_action, a.order_id, a.action_type, a.provider, a.amount, r.status
+FROM (
+    SELECT user_id, request_id, flow, min(ts) AS ts, min(seq) AS seq, count(*) AS records,
+           arg_min({{'product_id': product_id, 'cart_action': cart_action, 'order_id': order_id,
+                     'action_type': action_type, 'provider': provider, 'amount': amount}}, (ts, seq))
+               FILTER (WHERE step = 0) AS a,
+           arg_min({{'status': status}}, (ts, seq)) FILTER (WHERE step = 2) AS r
+    FROM ({REQUEST_ARGUMENTS_SQL})
+    GROUP BY user_id, request_id, flow
+)
+"""
+
+
+REQUESTS_SQL = _requests_sql()
+
+
+def over_requests(body: str) -> str:
+    """Reference SQL ``body`` with a ``reqs`` CTE of requests, after the ``log`` CTE."""
+    return f", reqs AS ({REQUESTS_SQL})\n{body}"
+
+
+PAYMENT_FAILURES_SQL = over_requests(
+    "SELECT user_id, request_id, order_id, provider, amount, ts FROM reqs "
+    "WHERE flow = 'payment' AND status = 'Invalid'"
+)
+
+REPEATED_PAYMENT_FAILURES_SQL = over_requests("""
+SELECT user_id, order_id, count(*) AS failures, min(ts) AS first_ts, max(ts) AS last_ts
+FROM reqs WHERE flow = 'payment' AND status = 'Invalid'
+GROUP BY user_id, order_id HAVING count(*) >= 2
+""")
+
+USER_ORDERS_SQL = over_requests("""
+SELECT user_id, order_id,
+       arg_max({'a': action_type}, (ts, seq)) FILTER (WHERE flow = 'order' AND status = 'Valid').a AS last_action,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       arg_max({'p': provider, 'm': amount}, (ts, seq)) FILTER (WHERE flow = 'payment' AND status = 'Valid').p
+           AS provider,
+       arg_max({'p': provider, 'm': amount}, (ts, seq)) FILTER (WHERE flow = 'payment' AND status = 'Valid').m
+           AS amount,
+       count(*) FILTER (WHERE flow = 'order') AS order_requests,
+       count(*) FILTER (WHERE flow = 'payment') AS payment_requests
+FROM reqs WHERE flow IN ('order', 'payment')
+GROUP BY user_id, order_id
+""")
+
+UNRESERVED_PURCHASES_SQL = over_requests("""
+SELECT p.user_id, p.order_id, p.request_id, p.ts FROM reqs p
+WHERE p.flow = 'order' AND p.action_type = 'Paid' AND p.status = 'Valid'
+  AND NOT EXISTS (SELECT 1 FROM reqs r
+                  WHERE r.flow = 'order' AND r.action_type = 'Reserve' AND r.status = 'Valid'
+                    AND r.user_id = p.user_id AND r.order_id IS NOT DISTINCT FROM p.order_id
+                    AND (r.ts, r.seq) < (p.ts, p.seq))
+""")
+
+ORDER_SEQUENCE_ALERTS_SQL = over_requests("""
+SELECT p.user_id, p.order_id, p.request_id, p.ts, 'paid_after_refund' AS reason FROM reqs p
+WHERE p.flow = 'order' AND p.action_type = 'Paid' AND p.status = 'Valid'
+  AND EXISTS (SELECT 1 FROM reqs r WHERE r.flow = 'order' AND r.action_type = 'Refund' AND r.status = 'Valid'
+              AND r.user_id = p.user_id AND r.order_id IS NOT DISTINCT FROM p.order_id
+              AND (r.ts, r.seq) < (p.ts, p.seq))
+UNION ALL
+SELECT p.user_id, p.order_id, p.request_id, p.ts, 'paid_without_payment' AS reason FROM reqs p
+WHERE p.flow = 'order' AND p.action_type = 'Paid' AND p.status = 'Valid'
+  AND NOT EXISTS (SELECT 1 FROM reqs r WHERE r.flow = 'payment' AND r.status = 'Valid'
+                  AND r.user_id = p.user_id AND r.order_id IS NOT DISTINCT FROM p.order_id
+                  AND (r.ts, r.seq) < (p.ts, p.seq))
+""")
+
+EXPIRED_RESERVATIONS_SQL = over_requests("""
+SELECT r.user_id, r.order_id, r.request_id, r.ts AS reserved_ts, r.ts + INTERVAL 15 MINUTE AS deadline
+FROM reqs r
+WHERE r.flow = 'order' AND r.action_type = 'Reserve' AND r.status = 'Valid'
+  AND r.ts + INTERVAL 15 MINUTE <= (SELECT max(ts) FROM log)
+  AND NOT EXISTS (SELECT 1 FROM reqs p WHERE p.flow = 'order' AND p.action_type = 'Paid' AND p.status = 'Valid'
+                  AND p.user_id = r.user_id AND p.order_id IS NOT DISTINCT FROM r.order_id
+                  AND p.ts BETWEEN r.ts AND r.ts + INTERVAL 15 MINUTE)
+""")
+
+# The clamp at zero is replayed step by step with a recursive walk over each cart line.
+CART_CONTENTS_SQL = over_requests("""
+, moves AS (
+    SELECT m.user_id, m.product_id, m.ts, m.seq,
+           CASE WHEN m.cart_action = 'Add' THEN 1 ELSE -1 END AS d,
+           row_number() OVER (PARTITION BY m.user_id, m.product_id ORDER BY m.ts, m.seq) AS n
+    FROM reqs m
+    WHERE m.flow = 'cart_action' AND m.status = 'Valid' AND m.cart_action IN ('Add', 'Remove')
+      AND NOT EXISTS (SELECT 1 FROM reqs r WHERE r.flow = 'order' AND r.action_type = 'Reserve'
+                      AND r.status = 'Valid' AND r.user_id = m.user_id AND (r.ts, r.seq) > (m.ts, m.seq))
+), walk AS (
+    SELECT user_id, product_id, n, greatest(d, 0) AS q FROM moves WHERE n = 1
+    UNION ALL
+    SELECT w.user_id, w.product_id, m.n, greatest(w.q + m.d, 0)
+    FROM walk w JOIN moves m ON m.user_id = w.user_id AND m.product_id IS NOT DISTINCT FROM w.product_id
+                            AND m.n = w.n + 1
+)
+SELECT user_id, product_id, arg_max(q, n)::BIGINT AS quantity FROM walk
+GROUP BY user_id, product_id HAVING arg_max(q, n) > 0
+""")

@@ -149,3 +149,77 @@ def mentioning(messages: DataFrame, actions: list[str] | tuple[str, ...]) -> Dat
 def parse_actions(messages: DataFrame, actions: list[str] | tuple[str, ...]) -> DataFrame:
     """Rows of ``parse_logs`` whose action is one of ``actions``."""
     return parse_logs(mentioning(messages, actions)).where(F.col("action").isin(*actions))
+
+
+# Reference SQL (DuckDB) over a view ``log_messages``: every message with its canonical
+# columns and rejection reason, written independently of the Spark code above.
+DECODED_MESSAGES_SQL = r"""
+SELECT seq, ingest_ts, raw,
+       CASE WHEN raw IS NULL OR regexp_matches(raw, '^\s*$') THEN 'blank'
+            WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed'
+            WHEN action IS NULL OR time_type IS NULL OR time_type = 'NULL'
+                 OR user_id IS NULL OR request_id IS NULL THEN 'missing_field'
+            WHEN ts IS NULL THEN 'bad_time' END AS reason,
+       ts, action, f.flow, f.step, log_level, server_name, user_id, request_id, status, data
+FROM (
+    SELECT seq, ingest_ts, raw, j,
+           CASE WHEN json_type(j, '$.action') = 'VARCHAR' THEN json_extract_string(j, '$.action') END AS action,
+           json_type(j, '$.commonData.time') AS time_type,
+           CASE WHEN json_type(j, '$.commonData.time') = 'VARCHAR'
+                 AND regexp_matches(json_extract_string(j, '$.commonData.time'),
+                     '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
+                THEN try_cast(json_extract_string(j, '$.commonData.time') AS TIMESTAMPTZ) END AS ts,
+           coalesce(
+               CASE WHEN json_type(j, '$.commonData.userId') IN ('BIGINT', 'UBIGINT')
+                    THEN try_cast(json_extract(j, '$.commonData.userId')::VARCHAR AS BIGINT) END,
+               CASE WHEN json_type(j, '$.commonData.userId.userId') IN ('BIGINT', 'UBIGINT')
+                    THEN try_cast(json_extract(j, '$.commonData.userId.userId')::VARCHAR AS BIGINT) END
+           ) AS user_id,
+           coalesce(
+               CASE WHEN json_type(j, '$.commonData.requestId') IN ('BIGINT', 'UBIGINT')
+                    THEN try_cast(json_extract(j, '$.commonData.requestId')::VARCHAR AS BIGINT) END,
+               CASE WHEN json_type(j, '$.commonData.requestId.requestId') IN ('BIGINT', 'UBIGINT')
+                    THEN try_cast(json_extract(j, '$.commonData.requestId.requestId')::VARCHAR AS BIGINT) END
+           ) AS request_id,
+           CASE WHEN json_type(j, '$.commonData.logLevel') = 'VARCHAR'
+                THEN json_extract_string(j, '$.commonData.logLevel') END AS log_level,
+           CASE WHEN json_type(j, '$.commonData.serverName') = 'VARCHAR'
+                THEN json_extract_string(j, '$.commonData.serverName') END AS server_name,
+           CASE WHEN json_type(j, '$.data.status') = 'VARCHAR'
+                THEN json_extract_string(j, '$.data.status') END AS status,
+           json_extract(j, '$.data')::VARCHAR AS data
+    FROM (
+        SELECT topic_offset AS seq, ingest_ts, value AS raw,
+               CASE WHEN json_valid(value) THEN value END AS j
+        FROM log_messages
+    )
+) d
+LEFT JOIN (VALUES
+    ('LoginReq', 'login', 0), ('LoginDbReq', 'login', 1), ('LoginRep', 'login', 2),
+    ('LogoutReq', 'logout', 0), ('LogoutDbReq', 'logout', 1), ('LogoutRep', 'logout', 2),
+    ('CatalogProductReq', 'product', 0), ('CatalogProductDbReq', 'product', 1),
+    ('CatalogProductDbRep', 'product', 2), ('CatalogLinkedProductsDbReq', 'product', 3),
+    ('CatalogLinkedProductsDbRep', 'product', 4),
+    ('CatalogReq', 'catalog', 0), ('CatalogDbReq', 'catalog', 1), ('CatalogDbRep', 'catalog', 2),
+    ('CardActionReq', 'cart_action', 0), ('CardActionRedisReq', 'cart_action', 1),
+    ('CardActionRedisRep', 'cart_action', 2),
+    ('CardListReq', 'cart_list', 0), ('CardListRedisReq', 'cart_list', 1), ('CardListRedisRep', 'cart_list', 2),
+    ('OrderActionReq', 'order', 0), ('OrderActionDbReq', 'order', 1), ('OrderActionDbRep', 'order', 2),
+    ('PaymentReq', 'payment', 0), ('PaymentCredentialsReq', 'payment', 1), ('PaymentCredentialsRep', 'payment', 2)
+) f(f_action, flow, step) ON f.f_action = d.action
+"""
+
+# The canonical log as a reference CTE body: ``WITH log AS (LOG_SQL) ...``.
+LOG_SQL = (
+    "SELECT seq, ts, action, flow, step::INTEGER AS step, log_level, server_name, user_id, request_id, "
+    f"status, data FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL"
+)
+
+PARSE_LOGS_SQL = LOG_SQL
+
+DEAD_LETTERS_SQL = f"SELECT seq, raw, reason FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL"
+
+
+def over_log(body: str) -> str:
+    """Reference SQL ``body`` run against the canonical log CTE ``log``."""
+    return f"WITH RECURSIVE log AS ({LOG_SQL})\n{body}"

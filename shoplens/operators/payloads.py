@@ -150,3 +150,81 @@ def request_arguments(rows: DataFrame) -> DataFrame:
         F.when(a == "PaymentReq", field_string(v, "provider")).alias("provider"),
         F.when(a == "PaymentReq", field_long(v, "amount")).alias("amount"),
     )
+
+
+# Reference SQL (DuckDB) over the canonical log CTE ``log``.
+def _sql_id(e: str, key: str) -> str:
+    return (
+        f"coalesce(CASE WHEN json_type({e}, '$.{key}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN try_cast(json_extract({e}, '$.{key}')::VARCHAR AS BIGINT) END, "
+        f"CASE WHEN json_type({e}, '$.{key}.{key}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN try_cast(json_extract({e}, '$.{key}.{key}')::VARCHAR AS BIGINT) END)"
+    )
+
+
+def _sql_long(e: str, path: str) -> str:
+    return (
+        f"CASE WHEN json_type({e}, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN try_cast(json_extract({e}, '{path}')::VARCHAR AS BIGINT) END"
+    )
+
+
+def _sql_string(e: str, path: str) -> str:
+    return f"CASE WHEN json_type({e}, '{path}') = 'VARCHAR' THEN json_extract_string({e}, '{path}') END"
+
+
+PRODUCT_REPLY_PAYLOADS_SQL = f"""
+SELECT seq, user_id, request_id, ts, status,
+       {_sql_id("p", "productId")} AS product_id, {_sql_string("p", "$.description")} AS description,
+       {_sql_id("p", "price")} AS price
+FROM (SELECT *, CASE WHEN json_type(data, '$.data') = 'OBJECT' THEN json_extract(data, '$.data') END AS p
+      FROM log WHERE action = 'CatalogProductDbRep')
+"""
+
+LISTED_PRODUCT_PAYLOADS_SQL = f"""
+SELECT seq, user_id, request_id, ts, listing, status, position::INTEGER AS position,
+       {_sql_id("e", "productId")} AS product_id, {_sql_string("e", "$.description")} AS description,
+       {_sql_id("e", "price")} AS price
+FROM (SELECT seq, user_id, request_id, ts, status,
+             CASE WHEN action = 'CatalogDbRep' THEN 'catalog' ELSE 'linked' END AS listing,
+             unnest(items) AS e, generate_subscripts(items, 1) AS position
+      FROM (SELECT *, json_extract(data, '$.products[*]') AS items FROM log
+            WHERE action IN ('CatalogDbRep', 'CatalogLinkedProductsDbRep')
+              AND json_type(data, '$.products') = 'ARRAY'))
+"""
+
+CART_LISTING_PAYLOADS_SQL = f"""
+SELECT seq, user_id, ts, status, position::INTEGER AS position,
+       CASE WHEN ok THEN {_sql_long("e", "$[0]")} END AS product_id,
+       CASE WHEN ok THEN {_sql_long("e", "$[1]")} END AS quantity
+FROM (SELECT *, coalesce(json_type(e) = 'ARRAY' AND json_array_length(e) = 2
+                         AND json_type(e, '$[0]') IN ('BIGINT', 'UBIGINT')
+                         AND json_type(e, '$[1]') IN ('BIGINT', 'UBIGINT'), false) AS ok
+      FROM (SELECT seq, user_id, ts, status, unnest(items) AS e, generate_subscripts(items, 1) AS position
+            FROM (SELECT *, json_extract(data, '$.products[*]') AS items FROM log
+                  WHERE action = 'CardListRedisRep' AND json_type(data, '$.products') = 'ARRAY')))
+"""
+
+ORDER_ACTION_PAYLOADS_SQL = f"""
+SELECT seq, user_id, request_id, ts, {_sql_long("data", "$.orderId")} AS order_id,
+       {_sql_string("data", "$.actionType")} AS action_type
+FROM log WHERE action = 'OrderActionReq'
+"""
+
+PAYMENT_REQUEST_PAYLOADS_SQL = f"""
+SELECT seq, user_id, request_id, ts, {_sql_long("data", "$.orderId")} AS order_id,
+       {_sql_string("data", "$.provider")} AS provider, {_sql_long("data", "$.amount")} AS amount
+FROM log WHERE action = 'PaymentReq'
+"""
+
+REQUEST_ARGUMENTS_SQL = f"""
+SELECT *,
+       CASE WHEN action IN ('CatalogProductReq', 'CardActionReq') THEN {_sql_id("data", "productId")} END
+           AS product_id,
+       CASE WHEN action = 'CardActionReq' THEN {_sql_string("data", "$.action")} END AS cart_action,
+       CASE WHEN action IN ('OrderActionReq', 'PaymentReq') THEN {_sql_long("data", "$.orderId")} END AS order_id,
+       CASE WHEN action = 'OrderActionReq' THEN {_sql_string("data", "$.actionType")} END AS action_type,
+       CASE WHEN action = 'PaymentReq' THEN {_sql_string("data", "$.provider")} END AS provider,
+       CASE WHEN action = 'PaymentReq' THEN {_sql_long("data", "$.amount")} END AS amount
+FROM log WHERE flow IS NOT NULL
+"""
