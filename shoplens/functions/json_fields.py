@@ -12,10 +12,29 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of JSON text; null for text that is not one valid JSON document."""
+    """VARIANT of JSON text; null when the text does not start with a valid JSON value.
+
+    Spark's parser stops after the first complete value and ignores what follows; use
+    ``parse_object`` where the whole text must be exactly one object.
+    """
     return F.try_parse_json(text)
 
 
+def parse_object(text: Column) -> Column:
+    """VARIANT of text that is exactly one JSON object, else null.
+
+    The text is parsed inside an array, ``[text]``: two concatenated values fail to parse
+    (no comma between them) or yield a second element, and trailing text after the object
+    fails, unless it begins with the closing bracket, which the last-character test catches.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = (
+        F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    )
+    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def node(v: Column, path: str) -> Column:
     """Sub-value at a JSONPath such as ``$.commonData.userId``; null when absent."""
     return F.try_variant_get(v, path, "variant")

@@ -40,7 +40,7 @@ def decode_records(frame: DataFrame, text: str, keep: list[str]) -> DataFrame:
     The record is parsed once; the projections are staged so that each stage reads the
     previous stage's columns instead of parsing again. ``keep`` columns are carried through.
     """
-    parsed = frame.select(*keep, F.col(text).alias("_text"), J.parse(F.col(text)).alias("_v"))
+    parsed = frame.select(*keep, F.col(text).alias("_text"), J.parse_object(F.col(text)).alias("_v"))
     v = F.col("_v")
     nodes = parsed.select(
         *keep,
@@ -77,7 +77,7 @@ def decode_records(frame: DataFrame, text: str, keep: list[str]) -> DataFrame:
     text_col = F.col("_text")
     reason = (
         F.when(text_col.isNull() | text_col.rlike(r"^\s*$"), F.lit("blank"))
-        .when(F.col("_invalid") | ~J.is_object(text_col), F.lit("malformed"))
+        .when(F.col("_invalid"), F.lit("malformed"))
         .when(
             F.col("action").isNull() | ~F.col("_time_present")
             | F.col("user_id").isNull() | F.col("request_id").isNull(),
