@@ -20,19 +20,38 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of text that is exactly one JSON object, else null.
+# Path of the record inside the wrapping array of ``parse_wrapped``.
+RECORD = "$[0]"
+
 
-    The text is parsed inside an array, ``[text]``: two concatenated values fail to parse
-    (no comma between them) or yield a second element, and trailing text after the object
-    fails, unless it begins with the closing bracket, which the last-character test catches.
+def parse_wrapped(text: Column) -> Column:
+    """VARIANT of ``[text]``: an array whose first element is the record.
+
+    Spark's parser stops after the first complete value and ignores what follows, so a bare
+    parse would accept ``{...} junk`` or two concatenated objects. Inside an array, two
+    concatenated values fail to parse (no comma between them) or yield a second element, and
+    trailing text fails unless it begins with the closing bracket. Stage this column in its
+    own projection and read fields at ``RECORD + ".field"``, so the text is parsed once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = (
-        F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def is_single_object(text: Column, wrapped: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object, given ``wrapped = parse_wrapped(text)``."""
+    ends_with_brace = F.when(F.substring(text, -1, 1) == "}", F.lit(True)).otherwise(text.rlike(r"\}\s*$"))
+    return (
+        wrapped.isNotNull()
+        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & text.rlike(r"^\s*\{")
+        & ends_with_brace
     )
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def parse_object(text: Column) -> Column:
+    """VARIANT of text that is exactly one JSON object, else null (for one-off use; in hot
+    paths stage ``parse_wrapped`` and read ``RECORD`` paths instead)."""
+    wrapped = parse_wrapped(text)
+    return F.when(is_single_object(text, wrapped), F.try_variant_get(wrapped, RECORD, "variant"))
 
 
 def node(v: Column, path: str) -> Column:

@@ -307,3 +307,21 @@ CART_CONTENTS_SQL = over_requests("""
 SELECT user_id, product_id, arg_max(q, n)::BIGINT AS quantity FROM walk
 GROUP BY user_id, product_id HAVING arg_max(q, n) > 0
 """)
+
+
+def provider_payment_health(reqs: DataFrame) -> DataFrame:
+    """Per payment provider and UTC day: payment requests, failed ones (reply Invalid) and
+    the failure share, so a failing provider stands apart from failing users."""
+    pays = reqs.where(F.col("flow") == "payment")
+    g = pays.groupBy(F.to_date("ts").alias("day"), "provider").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("status") == "Invalid").cast("long").alias("failed"),
+    )
+    return g.select("day", "provider", "payments", "failed", (F.col("failed") / F.col("payments")).alias("failure_share"))
+
+
+PROVIDER_PAYMENT_HEALTH_SQL = over_requests("""
+SELECT ts::DATE AS day, provider, count(*) AS payments, count(*) FILTER (WHERE status = 'Invalid') AS failed,
+       count(*) FILTER (WHERE status = 'Invalid') / count(*) AS failure_share
+FROM reqs WHERE flow = 'payment' GROUP BY ALL
+""")

@@ -40,25 +40,27 @@ def decode_records(frame: DataFrame, text: str, keep: list[str]) -> DataFrame:
     The record is parsed once; the projections are staged so that each stage reads the
     previous stage's columns instead of parsing again. ``keep`` columns are carried through.
     """
-    parsed = frame.select(*keep, F.col(text).alias("_text"), J.parse_object(F.col(text)).alias("_v"))
-    v = F.col("_v")
+    parsed = frame.select(*keep, F.col(text).alias("_text"), J.parse_wrapped(F.col(text)).alias("_w"))
+    w = F.col("_w")
+    r = J.RECORD
     nodes = parsed.select(
         *keep,
         "_text",
-        v.isNull().alias("_invalid"),
-        J.node(v, "$.action").alias("_action"),
-        J.node(v, "$.commonData.time").alias("_time"),
-        J.node(v, "$.commonData.userId").alias("_uid"),
-        J.node(v, "$.commonData.requestId").alias("_rid"),
-        J.node(v, "$.commonData.logLevel").alias("_level"),
-        J.node(v, "$.commonData.serverName").alias("_server"),
-        J.node(v, "$.data").alias("_data"),
+        "_w",
+        (~J.is_single_object(F.col("_text"), w)).alias("_invalid"),
+        J.node(w, f"{r}.action").alias("_action"),
+        J.node(w, f"{r}.commonData.time").alias("_time"),
+        J.node(w, f"{r}.commonData.userId").alias("_uid"),
+        J.node(w, f"{r}.commonData.requestId").alias("_rid"),
+        J.node(w, f"{r}.commonData.logLevel").alias("_level"),
+        J.node(w, f"{r}.commonData.serverName").alias("_server"),
+        J.node(w, f"{r}.data.status").alias("_status"),
     )
     typed = nodes.select(
         *keep,
         "_text",
         "_invalid",
-        _typed(F.col("_action"), "STRING", "string").alias("action"),
+        F.when(~F.col("_invalid"), _typed(F.col("_action"), "STRING", "string")).alias("action"),
         (F.col("_time").isNotNull() & ~F.is_variant_null(F.col("_time"))).alias("_time_present"),
         iso_instant(F.try_variant_get(F.col("_time"), "$", "string")).alias("ts"),
         F.coalesce(
@@ -71,8 +73,8 @@ def decode_records(frame: DataFrame, text: str, keep: list[str]) -> DataFrame:
         ).alias("request_id"),
         _typed(F.col("_level"), "STRING", "string").alias("log_level"),
         _typed(F.col("_server"), "STRING", "string").alias("server_name"),
-        _typed(J.node(F.col("_data"), "$.status"), "STRING", "string").alias("status"),
-        "_data",
+        _typed(F.col("_status"), "STRING", "string").alias("status"),
+        "_w",
     )
     text_col = F.col("_text")
     reason = (
@@ -94,11 +96,12 @@ def decode_records(frame: DataFrame, text: str, keep: list[str]) -> DataFrame:
     ]
     # One-element inline: filters on the decoded columns stay above this node instead of
     # being pushed into the scan with the JSON parse inlined once per column reference.
-    # The payload rides beside it and is serialized only when a query selects ``data``.
-    barrier = typed.select(*keep, "_data", F.inline(F.array(F.struct(*fields))))
+    # The parsed record rides beside it; the payload is serialized only when a query
+    # selects ``data``.
+    barrier = typed.select(*keep, "_w", F.inline(F.array(F.struct(*fields))))
     return barrier.select(
         *keep, "reason", "ts", "action", "flow", "step", "log_level", "server_name",
-        "user_id", "request_id", "status", F.to_json(F.col("_data")).alias("data"),
+        "user_id", "request_id", "status", F.to_json(J.node(F.col("_w"), f"{r}.data")).alias("data"),
     )
 
 

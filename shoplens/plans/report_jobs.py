@@ -60,6 +60,14 @@ def parse_log_files(spark: SparkSession, base: str) -> DataFrame:
     return file_source.parse_log_files(read_log_files(spark, table_path(base, "log_files")))
 
 
+def log_file_dead_letters(spark: SparkSession, base: str) -> DataFrame:
+    return file_source.file_dead_letters(read_log_files(spark, table_path(base, "log_files")))
+
+
+def provider_payment_health(spark: SparkSession, base: str) -> DataFrame:
+    return orders.provider_payment_health(orders.requests(load_actions(spark, base, flow_actions("payment"))))
+
+
 def user_activity_summary(spark: SparkSession, base: str) -> DataFrame:
     log = load_log(spark, base)
     reqs = orders.requests(log)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -49,8 +50,10 @@ def _cell(v, json_text: bool):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
-    if hasattr(v, "isoformat") and hasattr(v, "year") and not isinstance(v, str):
-        return str(v)
+    if isinstance(v, dt.datetime):
+        return pd.Timestamp(v).value // 1000 if v.tzinfo is None else pd.Timestamp(v).tz_convert("UTC").value // 1000
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v).value // 1000
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x, False) for x in v)
     if isinstance(v, dict):

@@ -7,7 +7,7 @@ import pytest
 
 from shoplens.operators import activity, catalog, checks, logins, orders, parse, payloads, traces
 from shoplens.operators.parse import over_log
-from shoplens.plans import log_jobs
+from shoplens.plans import log_jobs, report_jobs
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -52,6 +52,7 @@ CASES = {
     "expired_reservations": (log_jobs.expired_reservations, over_log(orders.EXPIRED_RESERVATIONS_SQL)),
     "cart_contents": (log_jobs.cart_contents, over_log(orders.CART_CONTENTS_SQL)),
     "request_order_violations": (log_jobs.request_order_violations, over_log(checks.REQUEST_ORDER_VIOLATIONS_SQL)),
+    "provider_payment_health": (report_jobs.provider_payment_health, over_log(orders.PROVIDER_PAYMENT_HEALTH_SQL)),
 }
 
 # Queries whose result must never be empty on these tables.
