@@ -229,18 +229,20 @@ def over_requests(body: str) -> str:
     return f", reqs AS ({REQUESTS_SQL})\n{body}"
 
 
-PAYMENT_FAILURES_SQL = over_requests(
+PAYMENT_FAILURES_BODY = (
     "SELECT user_id, request_id, order_id, provider, amount, ts FROM reqs "
     "WHERE flow = 'payment' AND status = 'Invalid'"
 )
+PAYMENT_FAILURES_SQL = over_requests(PAYMENT_FAILURES_BODY)
 
-REPEATED_PAYMENT_FAILURES_SQL = over_requests("""
+REPEATED_PAYMENT_FAILURES_BODY = """
 SELECT user_id, order_id, count(*) AS failures, min(ts) AS first_ts, max(ts) AS last_ts
 FROM reqs WHERE flow = 'payment' AND status = 'Invalid'
 GROUP BY user_id, order_id HAVING count(*) >= 2
-""")
+"""
+REPEATED_PAYMENT_FAILURES_SQL = over_requests(REPEATED_PAYMENT_FAILURES_BODY)
 
-USER_ORDERS_SQL = over_requests("""
+USER_ORDERS_BODY = """
 SELECT user_id, order_id,
        arg_max({'a': action_type}, (ts, seq)) FILTER (WHERE flow = 'order' AND status = 'Valid').a AS last_action,
        min(ts) AS first_ts, max(ts) AS last_ts,
@@ -252,18 +254,20 @@ SELECT user_id, order_id,
        count(*) FILTER (WHERE flow = 'payment') AS payment_requests
 FROM reqs WHERE flow IN ('order', 'payment')
 GROUP BY user_id, order_id
-""")
+"""
+USER_ORDERS_SQL = over_requests(USER_ORDERS_BODY)
 
-UNRESERVED_PURCHASES_SQL = over_requests("""
+UNRESERVED_PURCHASES_BODY = """
 SELECT p.user_id, p.order_id, p.request_id, p.ts FROM reqs p
 WHERE p.flow = 'order' AND p.action_type = 'Paid' AND p.status = 'Valid'
   AND NOT EXISTS (SELECT 1 FROM reqs r
                   WHERE r.flow = 'order' AND r.action_type = 'Reserve' AND r.status = 'Valid'
                     AND r.user_id = p.user_id AND r.order_id IS NOT DISTINCT FROM p.order_id
                     AND (r.ts, r.seq) < (p.ts, p.seq))
-""")
+"""
+UNRESERVED_PURCHASES_SQL = over_requests(UNRESERVED_PURCHASES_BODY)
 
-ORDER_SEQUENCE_ALERTS_SQL = over_requests("""
+ORDER_SEQUENCE_ALERTS_BODY = """
 SELECT p.user_id, p.order_id, p.request_id, p.ts, 'paid_after_refund' AS reason FROM reqs p
 WHERE p.flow = 'order' AND p.action_type = 'Paid' AND p.status = 'Valid'
   AND EXISTS (SELECT 1 FROM reqs r WHERE r.flow = 'order' AND r.action_type = 'Refund' AND r.status = 'Valid'
@@ -275,9 +279,10 @@ WHERE p.flow = 'order' AND p.action_type = 'Paid' AND p.status = 'Valid'
   AND NOT EXISTS (SELECT 1 FROM reqs r WHERE r.flow = 'payment' AND r.status = 'Valid'
                   AND r.user_id = p.user_id AND r.order_id IS NOT DISTINCT FROM p.order_id
                   AND (r.ts, r.seq) < (p.ts, p.seq))
-""")
+"""
+ORDER_SEQUENCE_ALERTS_SQL = over_requests(ORDER_SEQUENCE_ALERTS_BODY)
 
-EXPIRED_RESERVATIONS_SQL = over_requests("""
+EXPIRED_RESERVATIONS_BODY = """
 SELECT r.user_id, r.order_id, r.request_id, r.ts AS reserved_ts, r.ts + INTERVAL 15 MINUTE AS deadline
 FROM reqs r
 WHERE r.flow = 'order' AND r.action_type = 'Reserve' AND r.status = 'Valid'
@@ -285,10 +290,11 @@ WHERE r.flow = 'order' AND r.action_type = 'Reserve' AND r.status = 'Valid'
   AND NOT EXISTS (SELECT 1 FROM reqs p WHERE p.flow = 'order' AND p.action_type = 'Paid' AND p.status = 'Valid'
                   AND p.user_id = r.user_id AND p.order_id IS NOT DISTINCT FROM r.order_id
                   AND p.ts BETWEEN r.ts AND r.ts + INTERVAL 15 MINUTE)
-""")
+"""
+EXPIRED_RESERVATIONS_SQL = over_requests(EXPIRED_RESERVATIONS_BODY)
 
 # The clamp at zero is replayed step by step with a recursive walk over each cart line.
-CART_CONTENTS_SQL = over_requests("""
+CART_CONTENTS_BODY = """
 , moves AS (
     SELECT m.user_id, m.product_id, m.ts, m.seq,
            CASE WHEN m.cart_action = 'Add' THEN 1 ELSE -1 END AS d,
@@ -306,7 +312,8 @@ CART_CONTENTS_SQL = over_requests("""
 )
 SELECT user_id, product_id, arg_max(q, n)::BIGINT AS quantity FROM walk
 GROUP BY user_id, product_id HAVING arg_max(q, n) > 0
-""")
+"""
+CART_CONTENTS_SQL = over_requests(CART_CONTENTS_BODY)
 
 
 def provider_payment_health(reqs: DataFrame) -> DataFrame:
@@ -320,8 +327,9 @@ def provider_payment_health(reqs: DataFrame) -> DataFrame:
     return g.select("day", "provider", "payments", "failed", (F.col("failed") / F.col("payments")).alias("failure_share"))
 
 
-PROVIDER_PAYMENT_HEALTH_SQL = over_requests("""
+PROVIDER_PAYMENT_HEALTH_BODY = """
 SELECT ts::DATE AS day, provider, count(*) AS payments, count(*) FILTER (WHERE status = 'Invalid') AS failed,
        count(*) FILTER (WHERE status = 'Invalid') / count(*) AS failure_share
 FROM reqs WHERE flow = 'payment' GROUP BY ALL
-""")
+"""
+PROVIDER_PAYMENT_HEALTH_SQL = over_requests(PROVIDER_PAYMENT_HEALTH_BODY)
