@@ -154,10 +154,12 @@ def parse_actions(messages: DataFrame, actions: list[str] | tuple[str, ...]) ->
     return parse_logs(mentioning(messages, actions)).where(F.col("action").isin(*actions))
 
 
-# Reference SQL (DuckDB) over a view ``log_messages``: every message with its canonical
-# columns and rejection reason, written independently of the Spark code above.
-DECODED_MESSAGES_SQL = r"""
-SELECT seq, ingest_ts, raw,
+# Reference SQL (DuckDB): every record with its canonical columns and rejection reason,
+# written independently of the Spark code above. ``source`` selects ``raw`` plus the
+# ``carried`` columns (for the log topic: ``seq, ingest_ts``).
+def decode_sql(source: str, carried: str) -> str:
+    return r"""
+SELECT @C@, raw,
        CASE WHEN raw IS NULL OR regexp_matches(raw, '^\s*$') THEN 'blank'
             WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed'
             WHEN action IS NULL OR time_type IS NULL OR time_type = 'NULL'
@@ -165,7 +167,7 @@ SELECT seq, ingest_ts, raw,
             WHEN ts IS NULL THEN 'bad_time' END AS reason,
        ts, action, f.flow, f.step, log_level, server_name, user_id, request_id, status, data
 FROM (
-    SELECT seq, ingest_ts, raw, j,
+    SELECT @C@, raw, j,
            CASE WHEN json_type(j, '$.action') = 'VARCHAR' THEN json_extract_string(j, '$.action') END AS action,
            json_type(j, '$.commonData.time') AS time_type,
            CASE WHEN json_type(j, '$.commonData.time') = 'VARCHAR'
@@ -192,9 +194,7 @@ FROM (
                 THEN json_extract_string(j, '$.data.status') END AS status,
            json_extract(j, '$.data')::VARCHAR AS data
     FROM (
-        SELECT topic_offset AS seq, ingest_ts, value AS raw,
-               CASE WHEN json_valid(value) THEN value END AS j
-        FROM log_messages
+        SELECT @C@, raw, CASE WHEN json_valid(raw) THEN raw END AS j FROM (@S@)
     )
 ) d
 LEFT JOIN (VALUES
@@ -210,7 +210,12 @@ LEFT JOIN (VALUES
     ('OrderActionReq', 'order', 0), ('OrderActionDbReq', 'order', 1), ('OrderActionDbRep', 'order', 2),
     ('PaymentReq', 'payment', 0), ('PaymentCredentialsReq', 'payment', 1), ('PaymentCredentialsRep', 'payment', 2)
 ) f(f_action, flow, step) ON f.f_action = d.action
-"""
+""".replace("@C@", carried).replace("@S@", source)
+
+
+DECODED_MESSAGES_SQL = decode_sql(
+    "SELECT topic_offset AS seq, ingest_ts, value AS raw FROM log_messages", "seq, ingest_ts"
+)
 
 # The canonical log as a reference CTE body: ``WITH log AS (LOG_SQL) ...``.
 LOG_SQL = (

@@ -104,3 +104,55 @@ def table_dead_letters(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(
         "topic", "topic_partition", "topic_offset", "value", "reason"
     )
+
+
+# Reference SQL (DuckDB) over a view ``table_messages``.
+def _id_sql(field: str, wrapper: str) -> str:
+    return (
+        f"coalesce(CASE WHEN json_type(j, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN try_cast(json_extract(j, '$.{field}')::VARCHAR AS BIGINT) END, "
+        f"CASE WHEN json_type(j, '$.{field}.{wrapper}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN try_cast(json_extract(j, '$.{field}.{wrapper}')::VARCHAR AS BIGINT) END)"
+    )
+
+
+def _present_sql(field: str) -> str:
+    return f"coalesce(json_type(j, '$.{field}') <> 'NULL', false)"
+
+
+INGEST_TABLE_TOPICS_SQL = f"""
+SELECT topic, topic_partition, topic_offset,
+       CASE WHEN nu THEN user_id END AS user_id, CASE WHEN nr THEN request_id END AS request_id,
+       date_trunc('second', t) AS time, CASE WHEN nl THEN log END AS log, CASE WHEN ns THEN spent END AS spent
+FROM (
+    SELECT *,
+           CASE WHEN value IS NULL OR regexp_matches(value, '^\\s*$') THEN 'blank'
+                WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed'
+                WHEN topic NOT IN ('request_trace', 'user_trace', 'online_user', 'failed_login',
+                                   'users_spend_time_online') THEN 'unknown_topic'
+                WHEN (nu AND NOT pu) OR (nr AND NOT pr) OR NOT pt OR (nl AND NOT pl) OR (ns AND NOT ps)
+                    THEN 'missing_field'
+                WHEN (nu AND user_id IS NULL) OR (nr AND request_id IS NULL) OR (nl AND log IS NULL)
+                     OR (ns AND spent IS NULL) OR time_text IS NULL THEN 'wrong_type'
+                WHEN t IS NULL THEN 'bad_time'
+           END AS reason
+    FROM (
+        SELECT *,
+               topic IN ('user_trace', 'online_user', 'failed_login', 'users_spend_time_online') AS nu,
+               topic = 'request_trace' AS nr,
+               topic IN ('request_trace', 'user_trace') AS nl,
+               topic = 'users_spend_time_online' AS ns,
+               {_present_sql("user_id")} AS pu, {_present_sql("request_id")} AS pr, {_present_sql("time")} AS pt,
+               {_present_sql("log")} AS pl, {_present_sql("spent")} AS ps,
+               {_id_sql("user_id", "userId")} AS user_id, {_id_sql("request_id", "requestId")} AS request_id,
+               CASE WHEN json_type(j, '$.log') = 'VARCHAR' THEN json_extract_string(j, '$.log') END AS log,
+               CASE WHEN json_type(j, '$.spent') IN ('BIGINT', 'UBIGINT')
+                    THEN try_cast(json_extract(j, '$.spent')::VARCHAR AS BIGINT) END AS spent,
+               CASE WHEN json_type(j, '$.time') = 'VARCHAR' THEN json_extract_string(j, '$.time') END AS time_text,
+               CASE WHEN regexp_full_match(json_extract_string(j, '$.time'),
+                                           '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?Z?')
+                    THEN try_cast(regexp_replace(json_extract_string(j, '$.time'), 'Z$', '') AS TIMESTAMP) END AS t
+        FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM table_messages)
+    )
+) WHERE reason IS NULL
+"""

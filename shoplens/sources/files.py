@@ -58,3 +58,34 @@ def stream_log_files(spark: SparkSession, path: str) -> DataFrame:
         spark.readStream.format("binaryFile").load(path)
         .select("path", F.col("modificationTime").alias("modified"), F.col("content").cast("string").alias("content"))
     )
+
+
+def _file_records_sql() -> str:
+    return r"""
+SELECT path, 1::BIGINT AS line_no, text AS raw FROM f
+WHERE CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END
+UNION ALL
+SELECT path, line_no, raw FROM (
+    SELECT path, generate_subscripts(parts, 1)::BIGINT AS line_no, regexp_replace(unnest(parts), '\r$', '') AS raw
+    FROM (SELECT path, string_split(text, chr(10)) AS parts FROM f
+          WHERE NOT CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' ELSE false END)
+) WHERE NOT regexp_matches(raw, '^\s*$')
+"""
+
+
+def _files_sql(select: str) -> str:
+    from shoplens.operators.parse import decode_sql
+
+    return (
+        "WITH f AS (SELECT path, CASE WHEN starts_with(content, chr(65279)) THEN content[2:] ELSE content END "
+        "AS text FROM log_files), r AS (" + _file_records_sql() + ")\n"
+        + select.replace("@D@", decode_sql("SELECT path, line_no, raw FROM r", "path, line_no"))
+    )
+
+
+# Reference SQL (DuckDB) over a view ``log_files``.
+PARSE_LOG_FILES_SQL = _files_sql(
+    "SELECT path, line_no, ts, action, flow, step::INTEGER AS step, log_level, server_name, user_id, request_id, "
+    "status, data FROM (@D@) WHERE reason IS NULL"
+)
+LOG_FILE_DEAD_LETTERS_SQL = _files_sql("SELECT path, line_no, reason FROM (@D@) WHERE reason IS NOT NULL")

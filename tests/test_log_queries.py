@@ -119,3 +119,27 @@ def test_session_quantiles_within_rank_bounds(spark, sf001):
             lo, hi = q * n - 0.01 * n - 1, q * n + 0.01 * n + 1
             assert ranks and any(lo <= k <= hi for k in ranks), (r.day, q, got)
     assert math.isfinite(n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archived_files_match_reference(spark, data_root, folder):
+    import os
+
+    from shoplens.sources import files
+
+    base = os.path.join(data_root, folder)
+    con = duck(base)
+    assert assert_same(report_jobs.parse_log_files(spark, base), con, files.PARSE_LOG_FILES_SQL) > 0
+    assert_same(report_jobs.log_file_dead_letters(spark, base), con, files.LOG_FILE_DEAD_LETTERS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_matches_reference(spark, data_root, folder):
+    import os
+
+    from shoplens.operators import topics
+    from shoplens.plans import stream_jobs
+
+    base = os.path.join(data_root, folder)
+    assert assert_same(stream_jobs.ingest_table_topics(spark, base), duck(base), topics.INGEST_TABLE_TOPICS_SQL,
+                       json_columns=()) > 0
