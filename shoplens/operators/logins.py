@@ -60,11 +60,12 @@ def login_state(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) ->
 
 
 def count_online_users(log: DataFrame, as_of: dt.datetime | None = None,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS, times: DataFrame | None = None) -> DataFrame:
     """Users online at ``as_of`` (default: the latest time in the log) under the strict machine.
 
     Each user's latest state comes from a partial aggregation, and the default ``as_of``
     from the same global aggregation, so no join and no driver round trip are needed.
+    ``times`` is the whole log when ``log`` holds only Login-service rows.
     """
     states = login_state(log, bucket_seconds)
     if as_of is not None:
@@ -78,7 +79,7 @@ def count_online_users(log: DataFrame, as_of: dt.datetime | None = None,
     latest = states.groupBy("user_id").agg(F.max(F.struct("ts", "seq", "online")).alias("_l"))
     merged = latest.select(
         F.col("_l.online").alias("online"), F.lit(None).cast("timestamp").alias("ts")
-    ).unionByName(log.select(F.lit(None).cast("boolean").alias("online"), "ts"))
+    ).unionByName((times if times is not None else log).select(F.lit(None).cast("boolean").alias("online"), "ts"))
     return merged.agg(
         F.max("ts").alias("as_of"),
         F.count_if(F.coalesce(F.col("online"), F.lit(False))).cast("long").alias("online_users"),

@@ -231,3 +231,9 @@ DEAD_LETTERS_SQL = f"SELECT seq, raw, reason FROM ({DECODED_MESSAGES_SQL}) WHERE
 def over_log(body: str) -> str:
     """Reference SQL ``body`` run against the canonical log CTE ``log``."""
     return f"WITH RECURSIVE log AS ({LOG_SQL})\n{body}"
+
+
+def parse_service(messages: DataFrame, name: str) -> DataFrame:
+    """Rows of ``parse_logs`` whose ``server_name`` is ``name``, parsing only messages that
+    mention the name as a JSON string (or hold escapes)."""
+    return parse_logs(mentioning(messages, [name])).where(F.col("server_name") == name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import activity, catalog, checks, logins, orders, payloads, traces
 from shoplens.functions.flows import ACTION_FLOW, PAGE_VIEW_ACTIONS, SESSION_FLOWS
-from shoplens.operators.parse import decode_messages, parse_actions, parse_logs as parse_messages, rejected
+from shoplens.operators.parse import decode_messages, parse_actions, parse_logs as parse_messages, parse_service, rejected
 from shoplens.sources.tables import read_log_messages, table_path
 
 
@@ -28,6 +28,11 @@ def flow_actions(*flows: str) -> list[str]:
     return [a for a, (f, _) in ACTION_FLOW.items() if f in flows]
 
 
+def load_service(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Log rows a service claims; other messages are never parsed."""
+    return parse_service(messages(spark, base), name)
+
+
 def load_requests(spark: SparkSession, base: str, *flows: str) -> DataFrame:
     """Requests of the given flows (all flows when none are named)."""
     if not flows:
@@ -44,7 +49,7 @@ def dead_letters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def service_records(spark: SparkSession, base: str) -> DataFrame:
-    return traces.service_records(load_log(spark, base), "Catalog")
+    return traces.service_records(load_service(spark, base, "Catalog"), "Catalog")
 
 
 def user_trace(spark: SparkSession, base: str) -> DataFrame:
@@ -96,15 +101,15 @@ def time_on_site(spark: SparkSession, base: str) -> DataFrame:
 
 
 def login_steps(spark: SparkSession, base: str) -> DataFrame:
-    return logins.login_steps(load_log(spark, base))
+    return logins.login_steps(load_service(spark, base, "Login"))
 
 
 def login_state(spark: SparkSession, base: str) -> DataFrame:
-    return logins.login_state(load_log(spark, base))
+    return logins.login_state(load_service(spark, base, "Login"))
 
 
 def count_online_users(spark: SparkSession, base: str) -> DataFrame:
-    return logins.count_online_users(load_log(spark, base))
+    return logins.count_online_users(load_service(spark, base, "Login"), times=load_log(spark, base))
 
 
 def session_durations(spark: SparkSession, base: str) -> DataFrame:
@@ -122,7 +127,7 @@ def unauthenticated_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_steps(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.catalog_steps(load_log(spark, base))
+    return catalog.catalog_steps(load_service(spark, base, "Catalog"))
 
 
 def catalog_views(spark: SparkSession, base: str) -> DataFrame:

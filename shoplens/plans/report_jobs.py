@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.flows import PAGE_VIEW_ACTIONS, SESSION_FLOWS
 from shoplens.operators import alerts, approx, catalog, checks, logins, orders, panels, reports, traces
 from shoplens.operators.parse import decode_messages
-from shoplens.plans.log_jobs import flow_actions, load_actions, load_log, messages
+from shoplens.plans.log_jobs import flow_actions, load_actions, load_log, load_service, messages
 from shoplens.plans.metric_jobs import load_metrics
 from shoplens.session import run_folder
 from shoplens.sinks import messages as sink_messages
@@ -96,14 +96,13 @@ def product_engagement(spark: SparkSession, base: str) -> DataFrame:
 
 
 def login_security_report(spark: SparkSession, base: str) -> DataFrame:
-    log = load_log(spark, base)
     return reports.login_security_report(
         logins.failed_logins(load_actions(spark, base, ["LoginRep"])),
         logins.failed_login_bursts(load_actions(spark, base, ["LoginRep"])),
         logins.unauthenticated_activity(
             load_actions(spark, base, ["LoginRep", "LogoutRep", *flow_actions(*SESSION_FLOWS)])
         ),
-        logins.login_state(log),
+        logins.login_state(load_service(spark, base, "Login")),
     )
 
 
