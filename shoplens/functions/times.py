@@ -31,3 +31,23 @@ def epoch_seconds(ts: Column) -> Column:
 def whole_seconds(ts: Column) -> Column:
     """Whole seconds since the epoch of a timestamp truncated to the second."""
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_year(ts: Column) -> Column:
+    """Year of a timestamp in UTC, whatever the session time zone."""
+    return F.year(utc_date(ts))
+
+
+def utc_literal(value) -> Column:
+    """Timestamp literal of a datetime; a naive datetime is read as UTC."""
+    import datetime as dt
+
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
+    return F.timestamp_micros(F.lit(micros))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.times import utc_date
+
 from shoplens.operators.activity import page_views
 
 
@@ -29,7 +31,7 @@ def approx_active_viewers(log: DataFrame, size: str = "1 hour", rsd: float = 0.0
 def approx_session_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per day of logout: exact session count and approximate p50, p90, p99 of durations."""
     q = F.percentile_approx("duration", [0.5, 0.9, 0.99], accuracy)
-    g = sessions.groupBy(F.to_date("logout_ts").alias("day")).agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
+    g = sessions.groupBy(utc_date("logout_ts").alias("day")).agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
     return g.select("day", "sessions", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 

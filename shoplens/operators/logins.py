@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.flows import SESSION_FLOWS
 from shoplens.functions.scan import DEFAULT_BUCKET_SECONDS, previous_rows, prior_nonnull
-from shoplens.functions.times import to_second, whole_seconds
+from shoplens.functions.times import to_second, utc_literal, whole_seconds
 
 ORDER = ["ts", "seq"]
 
@@ -69,7 +69,7 @@ def count_online_users(log: DataFrame, as_of: dt.datetime | None = None,
     """
     states = login_state(log, bucket_seconds)
     if as_of is not None:
-        limit = F.lit(as_of).cast("timestamp")
+        limit = utc_literal(as_of)
         latest = states.where(F.col("ts") <= limit).groupBy("user_id").agg(
             F.max(F.struct("ts", "seq", "online")).alias("_l")
         )

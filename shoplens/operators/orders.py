@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.times import utc_date, utc_literal
+
 from shoplens.operators.payloads import request_arguments
 
 ARGUMENT_COLUMNS = ["product_id", "cart_action", "order_id", "action_type", "provider", "amount"]
@@ -74,7 +76,7 @@ def expired_reservations(reqs: DataFrame, ttl: str = "15 minutes", as_of: dt.dat
     if as_of is None:
         as_of = latest_time(log if log is not None else reqs)
     elif not isinstance(as_of, Column):
-        as_of = F.lit(as_of).cast("timestamp")
+        as_of = utc_literal(as_of)
     interval = F.expr(f"INTERVAL {ttl}")
     rows = reqs.where(_order(reqs, "Reserve") | _order(reqs, "Paid")).select(
         *ORDER_KEY, "request_id", "ts", _order(reqs, "Paid").alias("_paid"),
@@ -320,7 +322,7 @@ def provider_payment_health(reqs: DataFrame) -> DataFrame:
     """Per payment provider and UTC day: payment requests, failed ones (reply Invalid) and
     the failure share, so a failing provider stands apart from failing users."""
     pays = reqs.where(F.col("flow") == "payment")
-    g = pays.groupBy(F.to_date("ts").alias("day"), "provider").agg(
+    g = pays.groupBy(utc_date("ts").alias("day"), "provider").agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(F.col("status") == "Invalid").cast("long").alias("failed"),
     )

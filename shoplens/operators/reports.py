@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.times import utc_date
+
 
 def _fold(parts: list[DataFrame], key: list[str], sums: list[str], mins=(), maxs=(), extra=()) -> DataFrame:
     cols = [*sums, *mins, *maxs]
@@ -60,7 +62,7 @@ def daily_order_funnel(reqs: DataFrame, expired: DataFrame) -> DataFrame:
     """Per UTC day: reservations, payments, failed payments, purchases, refunds, expiries."""
     valid = F.col("status") == "Valid"
     order = F.col("flow") == "order"
-    rows = reqs.where(F.col("flow").isin("order", "payment")).groupBy(F.to_date("ts").alias("day")).agg(
+    rows = reqs.where(F.col("flow").isin("order", "payment")).groupBy(utc_date("ts").alias("day")).agg(
         F.count_if(order & (F.col("action_type") == "Reserve") & valid).alias("reservations"),
         F.count_if(F.col("flow") == "payment").alias("payments"),
         F.count_if((F.col("flow") == "payment") & (F.col("status") == "Invalid")).alias("failed_payments"),
@@ -68,7 +70,7 @@ def daily_order_funnel(reqs: DataFrame, expired: DataFrame) -> DataFrame:
         F.count_if(order & (F.col("action_type") == "Refund") & valid).alias("refunds"),
         F.lit(1).alias("_has_requests"),
     )
-    exp = expired.groupBy(F.to_date("reserved_ts").alias("day")).agg(F.count(F.lit(1)).alias("expired"))
+    exp = expired.groupBy(utc_date("reserved_ts").alias("day")).agg(F.count(F.lit(1)).alias("expired"))
     sums = ["reservations", "payments", "failed_payments", "purchases", "refunds", "expired", "_has_requests"]
     folded = _fold([rows, exp], ["day"], sums)
     return folded.where(F.col("_has_requests") > 0).select(

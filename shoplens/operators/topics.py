@@ -71,7 +71,8 @@ def decode_table_messages(messages: DataFrame) -> DataFrame:
     for f in ("user_id", "request_id", "log", "spent"):
         wrong = wrong | (_needs(f) & F.col(f"_has_{f}") & F.col(f).isNull())
     wrong = wrong | (F.col("_has_time") & F.col("_time_text").isNull())
-    ts = F.when(F.col("_time_text").rlike(TABLE_TIME), F.regexp_replace(F.col("_time_text"), "Z$", "").try_cast("timestamp"))
+    utc_text = F.concat(F.regexp_replace(F.col("_time_text"), "Z$", ""), F.lit("Z"))
+    ts = F.when(F.col("_time_text").rlike(TABLE_TIME), utc_text.try_cast("timestamp"))
     text = F.col("_text")
     reason = (
         F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("blank"))

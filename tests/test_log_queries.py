@@ -143,3 +143,17 @@ def test_ingest_matches_reference(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     assert assert_same(stream_jobs.ingest_table_topics(spark, base), duck(base), topics.INGEST_TABLE_TOPICS_SQL,
                        json_columns=()) > 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from shoplens.operators.reports import REPORT_SQL
+
+    con = duck(sf001)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        funnel = report_jobs.daily_order_funnel(spark, sf001)
+        assert_same(funnel, con, over_log(REPORT_SQL["daily_order_funnel"]))
+        scanned = report_jobs.trace_range_scan(spark, sf001).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert scanned == con.sql(over_log(REPORT_SQL["trace_range_scan"])).df().shape[0]
