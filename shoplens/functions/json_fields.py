@@ -25,25 +25,24 @@ RECORD = "$[0]"
 
 
 def parse_wrapped(text: Column) -> Column:
-    """VARIANT of ``[text]``: an array whose first element is the record.
+    """VARIANT of ``[text, length of text]``: an array whose first element is the record.
 
     Spark's parser stops after the first complete value and ignores what follows, so a bare
-    parse would accept ``{...} junk`` or two concatenated objects. Inside an array, two
-    concatenated values fail to parse (no comma between them) or yield a second element, and
-    trailing text fails unless it begins with the closing bracket. Stage this column in its
-    own projection and read fields at ``RECORD + ".field"``, so the text is parsed once.
+    parse would accept ``{...} junk`` or two concatenated objects. The length behind the record
+    proves that the text is exactly one value: text that closes the array early loses it, and
+    text of several values moves it. Stage this column in its own projection and read fields
+    at ``RECORD + ".field"``, so the text is parsed once.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.char_length(text).cast("string"), F.lit("]")))
 
 
 def is_single_object(text: Column, wrapped: Column) -> Column:
     """Whether ``text`` is exactly one JSON object, given ``wrapped = parse_wrapped(text)``."""
-    ends_with_brace = F.when(F.substring(text, -1, 1) == "}", F.lit(True)).otherwise(text.rlike(r"\}\s*$"))
     return (
         wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "long") == F.char_length(text), F.lit(False))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
         & text.rlike(r"^\s*\{")
-        & ends_with_brace
     )
 
 

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date and time with a 'T', an optional fraction and a zone (Z or +hh:mm).
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date and time with a 'T' and a zone (Z, +hh:mm, +hhmm or +hh); seconds and fraction may be absent.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def iso_instant(text: Column) -> Column:
     """Timestamp of an ISO-8601 instant with a zone; null if the text is not one.
 
     The pattern rejects a space for 'T', bare digits and missing zones; the cast rejects
-    impossible dates and times such as February 30 or 25:61.
+    impossible dates and times such as February 30 or 25:61. Digits beyond microseconds are cut.
     """
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    full = F.regexp_replace(text, r"T(\d{2}:\d{2})(?=[Z+-])", "T$1:00")
+    full = F.regexp_replace(F.regexp_replace(full, r"(\.\d{6})\d+", "$1"), r"([+-]\d{2})(\d{2})$", "$1:$2")
+    full = F.regexp_replace(full, r"(T.*[+-]\d{2})$", "$1:00")
+    common = text.rlike(r"T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$")
+    return F.when(text.rlike(ISO_INSTANT), F.when(common, text).otherwise(full).try_cast("timestamp"))
 
 
 def to_second(ts: Column) -> Column:

@@ -50,7 +50,7 @@ def archive_raw_log(spark: SparkSession, base: str) -> DataFrame:
 def trace_range_scan(spark: SparkSession, base: str) -> DataFrame:
     """Store user_trace by year, then read back one day, skipping other years."""
     path = run_folder(spark, "user_trace")
-    sink_tables.write_table(traces.user_trace(load_log(spark, base)), path, "user_id")
+    sink_tables.write_table(traces.user_trace(load_log(spark, base)), path)
     return sink_tables.read_time_range(
         spark, path, dt.datetime(2026, 3, 5), dt.datetime(2026, 3, 6), ["user_id", "time", "log"]
     )

@@ -18,10 +18,10 @@ from shoplens.streaming import jobs
 from shoplens.streaming.runner import run_available
 
 LIVE_TABLES = {
-    "user_trace": ("user_id", traces.user_trace),
-    "request_trace": ("request_id", traces.request_trace),
-    "online_user": ("user_id", traces.online_user),
-    "failed_login": ("user_id", traces.failed_login),
+    "user_trace": traces.user_trace,
+    "request_trace": traces.request_trace,
+    "online_user": traces.online_user,
+    "failed_login": traces.failed_login,
 }
 ROUTE_COLUMNS = ["target", "user_id", "request_id", "time", "log", "spent"]
 
@@ -40,9 +40,9 @@ def route_batches(out_root: str, servers: str | None = None):
         try:
             rejected(decoded).write.mode("overwrite").parquet(os.path.join(out_root, "dead_letters", f"batch={batch_id}"))
             log = accepted(decoded).select(*LOG_COLUMNS)
-            for name, (key, build) in LIVE_TABLES.items():
+            for name, build in LIVE_TABLES.items():
                 rows = build(log)
-                sink_tables.write_table(rows, os.path.join(out_root, name, f"batch={batch_id}"), key, mode="overwrite")
+                sink_tables.write_table(rows, os.path.join(out_root, name, f"batch={batch_id}"), mode="overwrite")
                 _publish(rows, servers, name)
         finally:
             decoded.unpersist()
@@ -66,7 +66,7 @@ def run_router(spark: SparkSession, messages: DataFrame, out_root: str, checkpoi
 
     def write_spend(batch: DataFrame, batch_id: int) -> None:
         sink_tables.write_table(batch, os.path.join(out_root, "users_spend_time_online", f"batch={batch_id}"),
-                                "user_id", mode="overwrite")
+                                mode="overwrite")
         _publish(batch, servers, "users_spend_time_online")
 
     spend_q = (
@@ -85,9 +85,9 @@ def read_routed(spark: SparkSession, out_root: str) -> DataFrame:
     parts = []
     for name in [*LIVE_TABLES, "users_spend_time_online"]:
         path = os.path.join(out_root, name)
-        if not os.path.exists(path) and "://" not in path:
+        t = sink_tables.read_written(spark, path)
+        if t is None:
             continue
-        t = spark.read.parquet(path)
         parts.append(t.select(
             F.lit(name).alias("target"),
             *[(F.col(c) if c in t.columns else F.lit(None)).cast(dt).alias(c) for c, dt in (
@@ -112,9 +112,8 @@ def ingest_batches(out_root: str):
             )
             rows = topics.table_rows(decoded)
             for name in topics.TOPIC_FIELDS:
-                key = "request_id" if name == "request_trace" else "user_id"
                 sink_tables.write_table(rows.where(F.col("topic") == name),
-                                        os.path.join(out_root, name, f"batch={batch_id}"), key, mode="overwrite")
+                                        os.path.join(out_root, name, f"batch={batch_id}"), mode="overwrite")
         finally:
             decoded.unpersist()
 
@@ -136,8 +135,9 @@ def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     parts = []
     for name in topics.TOPIC_FIELDS:
         path = os.path.join(out_root, name)
-        if os.path.exists(path) or "://" in path:
-            parts.append(spark.read.parquet(path).select(*topics.TABLE_COLUMNS))
+        t = sink_tables.read_written(spark, path)
+        if t is not None:
+            parts.append(t.select(*topics.TABLE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -153,6 +153,7 @@ def ingest_table_topics(spark: SparkSession, base: str) -> DataFrame:
 
 
 FEED_COLUMNS = ["kind", "key", "value"]
+FEED_KINDS = ["failed_login_burst", "online_delta", "request_trace", "session", "user_counters", "user_trace"]
 
 
 def _keyed(df: DataFrame, kind: str, key: str) -> DataFrame:
@@ -210,8 +211,10 @@ def read_feed(spark: SparkSession, out_root: str) -> DataFrame:
     from pyspark.sql import Window
 
     parts = []
-    for kind in sorted(os.listdir(out_root)) if "://" not in out_root else []:
-        t = spark.read.parquet(os.path.join(out_root, kind))
+    for kind in FEED_KINDS:
+        t = sink_tables.read_written(spark, os.path.join(out_root, kind))
+        if t is None:
+            continue
         if kind == "user_counters":
             w = Window.partitionBy("key").orderBy(F.col("batch").desc())
             t = t.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)

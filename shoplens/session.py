@@ -37,13 +37,15 @@ def build_session(app: str = "shoplens", master: str | None = None, partitions:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is made and registered,
-    so that checkpoints and stream state never land in an unnamed place.
+    A local run that names none gets a fresh folder; on a cluster that is an error, since no
+    folder of one machine will do.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="shoplens-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
