@@ -32,7 +32,7 @@ def _publish(df: DataFrame, servers: str | None, topic: str) -> None:
 
 
 def route_batches(out_root: str, servers: str | None = None):
-    """``foreachBatch`` function of the router: dead letters, the canonical log archive and
+    """``foreachBatch`` function of the router: dead letters and
     the four stateless live tables, each batch into its own folder (idempotent on retry)."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
