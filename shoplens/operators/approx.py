@@ -10,21 +10,17 @@ from shoplens.functions.times import utc_date
 from shoplens.operators.activity import page_views
 
 
-def approx_active_viewers(log: DataFrame, size: str = "1 hour", rsd: float = 0.01,
-                          exact_below: int = 1000) -> DataFrame:
-    """Distinct page viewers per window from a HyperLogLog++ sketch (relative error ``rsd``).
+def approx_active_viewers(log: DataFrame, size: str = "1 hour", log2_entries: int = 14) -> DataFrame:
+    """Distinct page viewers per window from one theta sketch each.
 
-    Windows whose estimate is at most ``exact_below`` are recounted exactly from their
-    distinct (window, user) pairs, so small windows are always exact while large windows
-    never need their users gathered.
+    A sketch keeps up to ``2 ** log2_entries`` hashed users. It is exact while they fit; beyond that
+    its relative standard error is one over the root of that number, 0.8% by default.
     """
     views = page_views(log).select(F.window("ts", size).alias("w"), "user_id")
-    est = views.groupBy("w").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") <= exact_below).select("w")
-    exact = views.join(small, "w", "left_semi").distinct().groupBy("w").agg(F.count(F.lit(1)).alias("_exact"))
-    return est.join(exact, "w", "left").select(
+    sketches = views.groupBy("w").agg(F.theta_sketch_agg("user_id", log2_entries).alias("_sketch"))
+    return sketches.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("viewers"),
+        F.theta_sketch_estimate("_sketch").cast("double").alias("viewers"),
     )
 
 

@@ -49,7 +49,7 @@ def select_series(m: DataFrame, name: str = "consumergroup_group_lag",
     return latest_per_step(samples(m, name, matchers), step).select("series", "step_start", "ts", "value")
 
 
-def counter_windows(m: DataFrame, metric: str = "consumer_records_consumed_total", size: str = "1 hour",
+def counter_windows(m: DataFrame, metric: str | Sequence[str] = "consumer_records_consumed_total", size: str = "1 hour",
                     matchers: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
     """Per series and window: samples, increase (a drop is a counter reset) and per-second rate.
 
@@ -58,12 +58,12 @@ def counter_windows(m: DataFrame, metric: str = "consumer_records_consumed_total
     than two samples give no row.
     """
     rows = distinct_samples(samples(m, metric, matchers)).withColumn("window_start", F.window("ts", size).start)
-    w = Window.partitionBy("series", "window_start").orderBy("ts", "value")
+    w = Window.partitionBy("metric", "series", "window_start").orderBy("ts", "value")
     prev = F.lag("value").over(w)
     stepped = rows.withColumn(
         "_inc", F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value"))
     )
-    g = stepped.groupBy("series", "window_start").agg(
+    g = stepped.groupBy("metric", "series", "window_start").agg(
         F.count(F.lit(1)).alias("samples"),
         F.sum("_inc").alias("increase"),
         F.min("ts").alias("_first"),
@@ -72,13 +72,13 @@ def counter_windows(m: DataFrame, metric: str = "consumer_records_consumed_total
     ).where(F.col("samples") >= 2)
     span = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1_000_000.0)
     return g.select(
-        "series", "window_start", "samples", "increase", F.try_divide(F.col("increase"), span).alias("rate"), "labels"
+        "metric", "series", "window_start", "samples", "increase", F.try_divide(F.col("increase"), span).alias("rate"), "labels"
     )
 
 
 def counter_rate(m: DataFrame, metric: str = "consumer_records_consumed_total", size: str = "1 hour") -> DataFrame:
     """Per-second increase of each counter series per window."""
-    return counter_windows(m, metric, size).drop("labels")
+    return counter_windows(m, metric, size).drop("metric", "labels")
 
 
 def summed_rate(m: DataFrame, metric: str = "consumer_records_consumed_total", size: str = "1 hour",

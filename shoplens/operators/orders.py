@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.scan import time_bucket
 from shoplens.functions.times import utc_date, utc_literal
 
 from shoplens.operators.payloads import request_arguments
@@ -160,7 +161,8 @@ def cart_contents(reqs: DataFrame) -> DataFrame:
     reservation: Add is +1, Remove is -1 but never below 0. Products at 0 are dropped.
 
     The floor at 0 is applied without replaying row by row: for a walk of +1/-1 steps with
-    running sum ``s``, the clamped end value is ``s_n - min(0, min_k s_k)``.
+    running sum ``s``, the clamped end value is ``s_n - min(0, min_k s_k)``. Sums and lowest
+    running sums are taken per hour in parallel, then combined.
     """
     valid = F.col("status") == "Valid"
     resets = reqs.where(_order(reqs, "Reserve")).groupBy("user_id").agg(
@@ -175,15 +177,20 @@ def cart_contents(reqs: DataFrame) -> DataFrame:
     live = moves.join(resets, "user_id", "left").where(
         F.col("_reset").isNull() | (F.struct("ts", "seq") > F.col("_reset"))
     )
-    w = Window.partitionBy("user_id", "product_id").orderBy("ts", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    walked = live.withColumn("_s", F.sum("_d").over(w))
-    final = walked.groupBy("user_id", "product_id").agg(
+    key = ["user_id", "product_id"]
+    # Dealt anew after the join: a very active user's moves would else stay in one task.
+    hours = live.withColumn("_hour", time_bucket(F.col("ts"), 3600)).repartition(*key, "_hour")
+    w = Window.partitionBy(*key, "_hour").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = hours.withColumn("_s", F.sum("_d").over(w)).groupBy(*key, "_hour").agg(
         F.sum("_d").alias("_total"), F.min("_s").alias("_low")
     )
+    earlier = Window.partitionBy(*key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_total").over(earlier), F.lit(0))
+    final = parts.withColumn("_low", before + F.col("_low")).groupBy(*key).agg(
+        F.sum("_total").alias("_total"), F.min("_low").alias("_low")
+    )
     return final.select(
-        "user_id", "product_id", (F.col("_total") - F.least(F.lit(0), F.col("_low"))).cast("long").alias("quantity")
+        *key, (F.col("_total") - F.least(F.lit(0), F.col("_low"))).cast("long").alias("quantity")
     ).where(F.col("quantity") > 0)
 
 
@@ -194,10 +201,14 @@ def payment_failures(reqs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_payment_failures(failures: DataFrame, at_least: int = 2) -> DataFrame:
-    """Orders with at least ``at_least`` failed payments (null order ids grouped together)."""
+def repeated_payment_failures(failures: DataFrame, at_least: int = 2, size: str | None = None) -> DataFrame:
+    """Orders with at least ``at_least`` failed payments (null order ids grouped together).
+
+    With ``size``, failures are counted per window of that length, given as ``window_start``.
+    """
+    windows = [] if size is None else [F.window("ts", size).start.alias("window_start")]
     return (
-        failures.groupBy(*ORDER_KEY)
+        failures.groupBy(*ORDER_KEY, *windows)
         .agg(F.count(F.lit(1)).alias("failures"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .where(F.col("failures") >= at_least)
     )

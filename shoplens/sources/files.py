@@ -52,12 +52,18 @@ def file_dead_letters(files: DataFrame) -> DataFrame:
     return decode_files(files).where(F.col("reason").isNotNull()).select("path", "line_no", "reason")
 
 
+def _contents(files: DataFrame) -> DataFrame:
+    return files.select("path", F.col("modificationTime").alias("modified"), F.col("content").cast("string").alias("content"))
+
+
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder and its subfolders, one row per file (``path, modified, content``)."""
+    return _contents(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path))
+
+
 def stream_log_files(spark: SparkSession, path: str) -> DataFrame:
     """New files landing in a folder, one row per file (``path, modified, content``)."""
-    return (
-        spark.readStream.format("binaryFile").load(path)
-        .select("path", F.col("modificationTime").alias("modified"), F.col("content").cast("string").alias("content"))
-    )
+    return _contents(spark.readStream.format("binaryFile").load(path))
 
 
 def _file_records_sql() -> str:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from shoplens.sources.files import file_dead_letters, parse_log_files
+from shoplens.sources.files import file_dead_letters, parse_log_files, read_log_files
 from tests.logrows import record
 
 
@@ -25,3 +25,12 @@ def test_lines_and_whole_files(spark):
                    ("f3.jsonl", 1, "LoginReq"), ("f3.jsonl", 2, "LoginReq")]
     dead = [(r.path, r.line_no, r.reason) for r in file_dead_letters(df).collect()]
     assert dead == [("f1.jsonl", 5, "malformed")]
+
+
+def test_folder_of_files(spark, tmp_path):
+    (tmp_path / "day1").mkdir()
+    (tmp_path / "day1" / "a.jsonl").write_text(record("LoginReq", 1, 1, 0) + "\n" + record("LogoutReq", 1, 2, 5) + "\n")
+    (tmp_path / "b.json").write_text(record("CatalogReq", 2, 3, 9, server="Catalog"))
+    rows = parse_log_files(read_log_files(spark, str(tmp_path))).collect()
+    assert sorted((r.path.rsplit("/", 1)[1], r.line_no, r.action) for r in rows) == [
+        ("a.jsonl", 1, "LoginReq"), ("a.jsonl", 2, "LogoutReq"), ("b.json", 1, "CatalogReq")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import checks, logins, orders, traces
+from shoplens.operators import approx, checks, logins, orders, traces
 from shoplens.operators.parse import dead_letters, parse_logs
 from tests.logrows import cart, login, logout, messages, order, payment, record
 
@@ -118,6 +118,24 @@ def test_cart_floor_and_reserve(spark):
     assert orders.cart_contents(orders.requests(log)).count() == 0
 
 
+def test_cart_floor_over_hours(spark):
+    kinds = ["Add", "Remove", "Remove", "Remove", "Add", "Add", "Remove", "Add", "Add", "Remove", "Remove", "Remove", "Remove", "Add"]
+    steps, held = [], 0
+    for n, kind in enumerate(kinds):
+        steps += cart(1, n + 1, n * 1700, 5, kind)
+        held = max(0, held + (1 if kind == "Add" else -1))
+    rows = orders.cart_contents(orders.requests(log_of(spark, steps))).collect()
+    assert [(r.product_id, r.quantity) for r in rows] == [(5, held)]
+
+
+def test_viewers_are_exact_in_small_windows_and_close_in_large_ones(spark):
+    users = spark.range(60_000).selectExpr(
+        "id AS user_id", "IF(id < 100, timestamp'2026-03-02 10:00:00', timestamp'2026-03-02 11:00:00') AS ts",
+        "'CatalogReq' AS action", "id AS seq", "'catalog' AS flow", "0 AS step")
+    got = [r.viewers for r in approx.approx_active_viewers(users.union(users)).orderBy("window_start").collect()]
+    assert got[0] == 100 and abs(got[1] - 59_900) < 0.05 * 59_900
+
+
 def test_paid_after_refund(spark):
     log = log_of(spark, order(1, 1, 0, 9, "Reserve") + order(1, 2, 1, 9, "Refund") + order(1, 3, 2, 9, "Paid"))
     reasons = sorted(r.reason for r in orders.order_sequence_alerts(orders.requests(log)).collect())
@@ -138,3 +156,6 @@ def test_repeated_payment_failures(spark):
     assert orders.payment_failures(reqs).count() == 3
     rows = orders.repeated_payment_failures(orders.payment_failures(reqs)).collect()
     assert [(r.order_id, r.failures) for r in rows] == [(4, 2)]
+    apart = log_of(spark, payment(1, 1, 0, 4, ok=False) + payment(1, 2, 7000, 4, ok=False) + payment(1, 3, 7100, 4, ok=False))
+    rows = orders.repeated_payment_failures(orders.payment_failures(orders.requests(apart)), size="1 hour").collect()
+    assert [(r.order_id, r.failures) for r in rows] == [(4, 2)]
