@@ -5,10 +5,10 @@ Inverted lists of the retained values bring texts together that may be alike, th
 sketches estimates their similarity, and what passes is confirmed on the full shingle sets.
 
 Equal sets are one class from the start, so thousands of exact copies cost one comparison. Two texts
-alike enough share at least half of their sketch values (the chance of fewer is below 1 in 10^9 at a
-similarity of 0.75), so a text whose values are mostly its own needs no comparison, and the others
-enter only the lists of their rarest shared values: a line found in a third of all texts joins
-nobody. A list takes the smallest document that holds its value as its leader, and lists with one
+alike enough share at least 42% of their sketch values (the chance of fewer is below 1 in 10^8 at a
+similarity of 0.75, even if one text only extends the other), so a text whose values are mostly its
+own needs no comparison, and the others enter only the lists of their rarest shared values: a line
+found in a third of all texts joins nobody. A list takes the smallest document that holds its value as its leader, and lists with one
 leader are compared together. Large groups are compared in pairs of blocks.
 """
 
@@ -26,8 +26,7 @@ from shoplens.llm.tables import saved
 from shoplens.llm.words import shingles, split_words, text_parts
 
 SKETCH = 64
-LEAST_SHARED = 0.5
-LEAST_ESTIMATE = 0.45
+LEAST_SHARED = 0.42
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 2_000_000
 
@@ -81,7 +80,8 @@ def similar_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     sketches = [s[:SKETCH] for s in sets]
     size = np.array([len(s) for s in sketches], np.float32)
     shared = shared_counts(sketches)
-    likely = shared >= LEAST_ESTIMATE * (size[:, None] + size[None, :] - shared)
+    # The sketch of a union has at most SKETCH values; those in both sketches bound the similarity estimated from it.
+    likely = shared >= LEAST_SHARED * np.minimum(size[:, None] + size[None, :] - shared, SKETCH)
     likely &= shared > 0
     some = np.flatnonzero(likely.any(axis=1))
     if len(some) == 0:

@@ -62,6 +62,14 @@ def test_similar_groups_match_pairwise_comparison():
     assert near_duplicates.similar_groups(np.arange(len(sets)), sets, 75).tolist() == root
 
 
+def test_a_text_that_extends_another_by_a_third_is_linked():
+    rng = np.random.default_rng(3)
+    for _ in range(15):
+        longer = [np.unique(rng.integers(0, 1 << 63, 400).astype(np.uint64)) for _ in range(100)]
+        sets = [s for whole in longer for s in (whole, np.sort(rng.permutation(whole)[:300]))]
+        assert near_duplicates.similar_groups(np.arange(200), sets, 75).tolist() == [n - n % 2 for n in range(200)]
+
+
 def test_page_blocks():
     page = """<html><body><nav><a href="/x">Menu</a></nav><article><h1>A &amp; B</h1><p><b>One
       <i>two</i><br>three<p>Four</p><script>var t = "</p>";</script></article><!-- <p>no</p> --><footer>&copy; me</footer>"""
