@@ -157,7 +157,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     classes = signatures.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     classes = saved(classes, "classes")
     distinct = signatures.join(classes.select(F.col("class_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
-    compared = _comparisons(distinct).join(documents, "doc_id")
+    # Written first, so that its true size is known: while it is small, only texts to compare are shuffled.
+    compared = saved(_comparisons(distinct), "comparisons").join(documents, "doc_id")
     links = compared.groupBy("leader", "left", "right").applyInArrow(_compare(percent), "node long, root long")
     roots = components(links).select(F.col("node").alias("class_id"), F.col("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "class_id", "doc_id"))
