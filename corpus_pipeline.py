@@ -37,8 +37,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """`(doc_id, n_tokens, tokens)`: ids as little-endian unsigned 32-bit integers, checked by decoding them."""
-    path = bpe.vocabulary_path()
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, path), path)
+    decoded = bpe.encode_and_decode(docs, bpe.vocabulary_path())
     return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens",
                           F.sha2("text", 256).alias("text_sha256"))
 

@@ -124,6 +124,23 @@ def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.json")
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _encoded(encoder: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_parts(batches, "text"):
+        ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
+        packed = pa.array([np.array(i, "<u4").tobytes() for i in ids], pa.binary())
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], names=["doc_id", "tokens"])
+
+
+def _decoded(encoder: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_parts(batches, "tokens"):
+        texts = [encoder.decode(np.frombuffer(packed or b"", "<u4").tolist()) for packed in part.column("tokens").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "tokens", "text"])
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     """`(doc_id, tokens)`: the token ids of each whole text as little-endian unsigned 32-bit integers.
 
@@ -131,26 +148,22 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     text has no tokens. Other columns are ignored.
     """
     vocabulary = BytePairVocabulary(path)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
-        for part in text_parts(batches, "text"):
-            ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
-            packed = pa.array([np.array(i, "<u4").tobytes() for i in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], names=["doc_id", "tokens"])
-
-    columns = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return columns.mapInArrow(run, "doc_id long, tokens binary")
+    return _texts(documents).mapInArrow(lambda batches: _encoded(TextEncoder(vocabulary), batches), "doc_id long, tokens binary")
 
 
 def decode_tokens(encoded: DataFrame, path: str) -> DataFrame:
     """`(doc_id, tokens, text)`: the text that the tokens stand for, special tokens included."""
     vocabulary = BytePairVocabulary(path)
+    return encoded.select("doc_id", "tokens").mapInArrow(
+        lambda batches: _decoded(TextEncoder(vocabulary), batches), "doc_id long, tokens binary, text string")
+
+
+def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
+    """`decode_tokens` of `encode_texts` in one pass, so that a task holds the vocabulary once."""
+    vocabulary = BytePairVocabulary(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(vocabulary)
-        for part in text_parts(batches, "tokens"):
-            texts = [encoder.decode(np.frombuffer(packed or b"", "<u4").tolist()) for packed in part.column("tokens").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "tokens", "text"])
+        return _decoded(encoder, _encoded(encoder, batches))
 
-    return encoded.select("doc_id", "tokens").mapInArrow(run, "doc_id long, tokens binary, text string")
+    return _texts(documents).mapInArrow(run, "doc_id long, tokens binary, text string")

@@ -59,8 +59,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as digests of its tokens and of the decoded text."""
-    path = bpe.vocabulary_path(tokenizer_folder)
-    decoded = bpe.decode_tokens(bpe.encode_texts(read_table(spark, folder, "documents"), path), path)
+    decoded = bpe.encode_and_decode(read_table(spark, folder, "documents"), bpe.vocabulary_path(tokenizer_folder))
     return decoded.select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),

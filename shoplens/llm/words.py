@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 """Bytes of text handled together; a longer text is a part of its own."""
 
 _BASE = 0x9E3779B97F4A7C15
