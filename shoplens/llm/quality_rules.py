@@ -1,9 +1,11 @@
 """Quality rules: repetition and length checks, and how far a text departs from its language.
 
 A document's shares of character classes and of common words are compared with the average shares
-of its language over the whole corpus, by Jensen-Shannon distance. Short texts have unreliable
-shares: below a minimum length they are not compared, and above it the two distances may together
-reach `MAX_DISTANCE` plus an allowance that shrinks with the number of words.
+of its language over the whole corpus, by Jensen-Shannon
+distance. Short texts have unreliable shares: below a minimum length they are not compared, and
+above it the two distances may together reach `MAX_DISTANCE` plus an allowance that shrinks with
+the number of words. A text whose language is unknown or too rare for an average is held against
+the nearest language whose common words it uses; if there is none, the other rules alone decide.
 """
 
 from __future__ import annotations
@@ -16,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import Words, mix, span_hashes, split_words, text_parts
+from shoplens.llm.words import Words, mix, span_hashes, split_words, text_parts, utf8_buffer
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_DISTANCE = 0.42
 SHORT_TEXT_ALLOWANCE = 4.0
-MIN_LANGUAGE_SHARE = 0.001
+MIN_LANGUAGE_TEXTS = 30
+"""Texts from which the average shares of a language are stable."""
+MIN_COMMON_WORDS = 0.6
+"""The part of a language's usual common words that a text in this language has at least."""
 
 # The most common words of each language.
 COMMON_WORDS = {
@@ -44,6 +49,8 @@ for _number, _members in enumerate(CHARACTER_CLASSES):
     _CLASS[np.frombuffer(_members.encode(), np.uint8)] = _number
 _CHARACTER_BINS = len(CHARACTER_CLASSES) + 2
 _SYMBOL = CHARACTER_CLASSES.index("#*$%&|<>")
+_LETTERS = np.arange(256, dtype=np.uint8)
+_LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = ord(" ")
 
 _REPORT = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -124,59 +131,94 @@ def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     return np.bincount(words.doc[covered], minlength=len(words.count))
 
 
-@dataclass
-class LanguageReferences:
-    """Average shares of character classes and common words by language; None stands for all languages."""
-
-    characters: dict[str | None, np.ndarray]
-    words: dict[str | None, np.ndarray]
-
-    def distances(self, languages: list[str | None], characters: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = [x if x in self.characters else None for x in languages]
-        zero = np.zeros(1)
-        return (
-            jensen_shannon(_shares(characters), np.array([self.characters.get(x, zero + np.zeros(characters.shape[1])) for x in known])),
-            jensen_shannon(_shares(words), np.array([self.words.get(x, zero + np.zeros(words.shape[1])) for x in known])),
-        )
-
+def _bare_word_shares(texts: pa.Array) -> np.ndarray:
+    """Shares of common words, with all signs and digits around words taken off."""
+    data, offsets = utf8_buffer(texts)
+    bare = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(_LETTERS[data])])
+    words = split_words(bare, lower=False)
+    return _shares(_histograms(words, words.hashes())[1])
 
-def language_references(documents: DataFrame, min_share: float = MIN_LANGUAGE_SHARE) -> LanguageReferences:
-    """Learns the references from all documents of at least `MIN_WORDS` words, each counting alike.
 
-    A language gets a reference of its own if it has `min_share` of these documents, which bounds
-    how many there are; others, and documents without a language, are held against all documents.
+@dataclass
+class LanguageReferences:
+    """Average shares of character classes and common words by language."""
+
+    characters: dict[str, np.ndarray]
+    words: dict[str, np.ndarray]
+
+    def distances(self, part: pa.RecordBatch, characters: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both distances of each text from its language, or else the nearest that fits; NaN where none does."""
+        found = np.full((2, part.num_rows), np.nan)
+        characters, words = _shares(characters), _shares(words)
+        languages = np.array(part.column("lang").to_pylist(), dtype=object)
+        known = np.array([x in self.words for x in languages], dtype=bool)
+        for language in set(languages[known]):
+            own = np.flatnonzero(languages == language)
+            found[:, own] = self._from(language, characters[own], words[own])
+        others = np.flatnonzero(~known)
+        if len(others) and self.words:
+            bare = _bare_word_shares(part.column("text").take(pa.array(others)))[:, :-1]
+            for language, usual in self.words.items():
+                fits = np.minimum(bare, usual[:-1]).sum(axis=1) >= MIN_COMMON_WORDS * usual[:-1].sum()
+                fits &= usual[:-1].sum() > 0
+                rows = others[fits]
+                distance = self._from(language, characters[rows], words[rows])
+                nearer = ~(found[:, rows].sum(axis=0) <= distance.sum(axis=0))
+                found[:, rows[nearer]] = distance[:, nearer]
+        return found[0], found[1]
+
+    def _from(self, language: str, characters: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return np.array([jensen_shannon(characters, self.characters[language]), jensen_shannon(words, self.words[language])])
+
+
+def _base_failed(words: Words, repeated: np.ndarray) -> np.ndarray:
+    return (words.count < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words.count)
+
+
+def _text_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Language and shares of each text of at least `MIN_WORDS` words."""
+    for part in text_parts(batches, "text"):
+        words = split_words(part.column("text"), lower=False)
+        hashes = words.hashes()
+        passed = np.flatnonzero(words.count >= MIN_WORDS)
+        shares = np.hstack([_shares(x) for x in _histograms(words, hashes)]).astype(np.float32)
+        languages = part.column("lang").to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([languages[i] for i in passed], pa.string()), pa.array([shares[i].tobytes() for i in passed], pa.binary())],
+            names=["lang", "shares"])
+
+
+def _language_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of texts (place 0) and the sums of their shares by language."""
+    sums: dict[str, np.ndarray] = {}
+    for batch in batches:
+        shares = np.frombuffer(b"".join(batch.column("shares").to_pylist()), np.float32).reshape(batch.num_rows, -1)
+        languages = np.array(batch.column("lang").to_pylist(), dtype=object)
+        for language in set(languages):
+            own = shares[languages == language].astype(float)
+            sums[language] = sums.get(language, 0) + np.concatenate([[len(own)], own.sum(axis=0)])
+    rows = [{"lang": language, "place": i, "total": x} for language, total in sums.items() for i, x in enumerate(total.tolist())]
+    yield pa.RecordBatch.from_pylist(rows, pa.schema([("lang", pa.string()), ("place", pa.int32()), ("total", pa.float64())]))
+
+
+def language_references(documents: DataFrame) -> LanguageReferences:
+    """Learns the references from all texts of at least `MIN_WORDS` words, each counting alike.
+
+    Every language with `MIN_LANGUAGE_TEXTS` of them gets a reference, whatever its share of the corpus.
     """
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str | None, np.ndarray] = {}
-        for part in text_parts(batches, "text"):
-            words = split_words(part.column("text"), lower=False)
-            characters, common = _histograms(words, words.hashes())
-            shares = np.hstack([np.ones((len(characters), 1)), _shares(characters), _shares(common)])
-            languages = np.array(part.column("lang").to_pylist(), dtype=object)
-            long_enough = words.count >= MIN_WORDS
-            for language in set(languages[long_enough]):
-                own = long_enough & np.array([x == language for x in languages])
-                sums[language] = sums.get(language, 0) + shares[own].sum(axis=0)
-        rows = [(language, place, value) for language, total in sums.items() for place, value in enumerate(total.tolist())]
-        yield pa.RecordBatch.from_pylist([dict(zip(("lang", "place", "total"), r, strict=True)) for r in rows],
-                                         pa.schema([("lang", pa.string()), ("place", pa.int32()), ("total", pa.float64())]))
-
-    totals_by_bin = (
-        documents.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-        .mapInArrow(totals, "lang string, place int, total double")
+    texts = (
+        documents.where("lang is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"))
+        .mapInArrow(_text_shares, "lang string, shares binary")
     )
-    every = {r["place"]: r["total"] for r in totals_by_bin.groupBy("place").agg(F.sum("total").alias("total")).collect()}
-    counted = every.get(0, 0.0)
-    common = totals_by_bin.where("place = 0 and lang is not null").groupBy("lang").agg(F.sum("total").alias("texts"))
-    common = common.where(F.col("texts") >= max(1.0, counted * min_share)).select("lang")
-    found: dict[str | None, dict[int, float]] = {None: every} if counted else {}
-    for row in totals_by_bin.join(common, "lang").groupBy("lang", "place").agg(F.sum("total").alias("total")).collect():
-        found.setdefault(row["lang"], {})[row["place"]] = row["total"]
-    shares = {k: np.array([v[i] for i in range(1 + _CHARACTER_BINS + _WORD_BINS)]) / v[0] for k, v in found.items()}
-    return LanguageReferences(
-        {k: v[1 : 1 + _CHARACTER_BINS] for k, v in shares.items()}, {k: v[1 + _CHARACTER_BINS :] for k, v in shares.items()}
+    totals = (
+        texts.mapInArrow(_language_totals, "lang string, place int, total double")
+        .groupBy("lang", "place").agg(F.sum("total").alias("total"))
+        .groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("place", "total"))).alias("totals"))
+        .where(F.col("totals")[0] >= MIN_LANGUAGE_TEXTS)
     )
+    shares = {r["lang"]: np.array([x for _, x in sorted(r["totals"].items())]) for r in totals.collect()}
+    shares = {language: total[1:] / total[0] for language, total in shares.items()}
+    return LanguageReferences({k: v[:_CHARACTER_BINS] for k, v in shares.items()}, {k: v[_CHARACTER_BINS:] for k, v in shares.items()})
 
 
 def judge(part: pa.RecordBatch, references: LanguageReferences) -> dict[str, np.ndarray]:
@@ -187,8 +229,9 @@ def judge(part: pa.RecordBatch, references: LanguageReferences) -> dict[str, np.
     letters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
     in_words = np.concatenate([[0], np.cumsum(letters[words.end] - letters[words.start])])
     repeated = _repeated_words(words, hashes)
-    by_character, by_word = references.distances(part.column("lang").to_pylist(), characters, common)
-    failed = (words.count < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words.count)
+    by_character, by_word = references.distances(part, characters, common)
+    failed = _base_failed(words, repeated)
+    too_far = by_character + by_word > MAX_DISTANCE + SHORT_TEXT_ALLOWANCE / np.maximum(words.count, 1)
     return {
         "n_words": words.count,
         "word_chars": in_words[words.first[1:]] - in_words[words.first[:-1]],
@@ -198,7 +241,7 @@ def judge(part: pa.RecordBatch, references: LanguageReferences) -> dict[str, np.
         "character_distance": by_character,
         "word_distance": by_word,
         "base_failed": failed,
-        "kept": ~failed & (by_character + by_word <= MAX_DISTANCE + SHORT_TEXT_ALLOWANCE / np.maximum(words.count, 1)),
+        "kept": ~failed & ~too_far,
     }
 
 
@@ -208,15 +251,16 @@ def quality_report(documents: DataFrame) -> DataFrame:
     Words are runs of characters other than ASCII white space. `base_failed` marks texts of fewer
     than 50 words, and those where over half of the words lie in three-word windows that recur in
     the text. `kept` is false for them and for texts far from the usual shares of their language.
-    A null text counts as empty: no words, so it fails. A null or rare language is held against all
-    documents. Other columns are ignored.
+    A null text counts as empty: no words, so it fails. Texts of a null or rare language are held
+    against the nearest language that fits them; the distances are null if none does. Other columns
+    are ignored.
     """
     references = language_references(documents)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_parts(batches, "text"):
             found = judge(part, references)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, found.values())], names=["doc_id", *found])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(x, from_pandas=True) for x in found.values())], names=["doc_id", *found])
 
     columns = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
     return columns.mapInArrow(report, _REPORT)
