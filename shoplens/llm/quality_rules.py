@@ -1,7 +1,7 @@
 """Quality rules: repetition and length checks, and how far a text departs from its language.
 
 A document's shares of character classes and of common words are compared with the average shares
-of its language over the whole corpus, by Jensen-Shannon
+of its language over the distinct texts of the corpus that pass the other rules, by Jensen-Shannon
 distance. Short texts have unreliable shares: below a minimum length they are not compared, and
 above it the two distances may together reach `MAX_DISTANCE` plus an allowance that shrinks with
 the number of words. A text whose language is unknown or too rare for an average is held against
@@ -25,7 +25,7 @@ MAX_REPEATED_PERCENT = 50
 MAX_DISTANCE = 0.42
 SHORT_TEXT_ALLOWANCE = 4.0
 MIN_LANGUAGE_TEXTS = 30
-"""Texts from which the average shares of a language are stable."""
+"""Distinct texts from which the average shares of a language are stable."""
 MIN_COMMON_WORDS = 0.6
 """The part of a language's usual common words that a text in this language has at least."""
 
@@ -176,16 +176,18 @@ def _base_failed(words: Words, repeated: np.ndarray) -> np.ndarray:
 
 
 def _text_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Language and shares of each text of at least `MIN_WORDS` words."""
+    """Language, hash and shares of each text that passes the base rules, once for each part."""
     for part in text_parts(batches, "text"):
         words = split_words(part.column("text"), lower=False)
         hashes = words.hashes()
-        passed = np.flatnonzero(words.count >= MIN_WORDS)
+        passed = np.flatnonzero(~_base_failed(words, _repeated_words(words, hashes)))
         shares = np.hstack([_shares(x) for x in _histograms(words, hashes)]).astype(np.float32)
+        texts = span_hashes(words.data, words.offsets[:-1], words.offsets[1:]).view(np.int64)
         languages = part.column("lang").to_pylist()
+        rows = {(languages[i], texts[i]): shares[i].tobytes() for i in passed}
         yield pa.RecordBatch.from_arrays(
-            [pa.array([languages[i] for i in passed], pa.string()), pa.array([shares[i].tobytes() for i in passed], pa.binary())],
-            names=["lang", "shares"])
+            [pa.array([k[0] for k in rows], pa.string()), pa.array([k[1] for k in rows], pa.int64()), pa.array(rows.values(), pa.binary())],
+            names=["lang", "text_hash", "shares"])
 
 
 def _language_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,16 +204,17 @@ def _language_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def language_references(documents: DataFrame) -> LanguageReferences:
-    """Learns the references from all texts of at least `MIN_WORDS` words, each counting alike.
+    """Learns the references from the distinct texts that pass the base rules, each counting alike.
 
     Every language with `MIN_LANGUAGE_TEXTS` of them gets a reference, whatever its share of the corpus.
     """
     texts = (
         documents.where("lang is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"))
-        .mapInArrow(_text_shares, "lang string, shares binary")
+        .mapInArrow(_text_shares, "lang string, text_hash long, shares binary")
+        .groupBy("lang", "text_hash").agg(F.first("shares").alias("shares"))
     )
     totals = (
-        texts.mapInArrow(_language_totals, "lang string, place int, total double")
+        texts.select("lang", "shares").mapInArrow(_language_totals, "lang string, place int, total double")
         .groupBy("lang", "place").agg(F.sum("total").alias("total"))
         .groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("place", "total"))).alias("totals"))
         .where(F.col("totals")[0] >= MIN_LANGUAGE_TEXTS)
