@@ -1,13 +1,10 @@
-"""Main text of web pages, by the template that pages of one host share.
+"""Main text of web pages, by their article element or else by what pages of one host share.
 
-Every structural tag, told apart by its path from the root, is a token. Tokens that occur equally
-often on each page of a host were written by the same piece of its template: they form an
-equivalence class. Classes nest by their paths, which gives the host's template, and what remains
-between its tokens are the slots that differ from page to page. Slots of the article are the main
-text; slots of menus, adverts and other surroundings are not.
-
-Occurrence vectors are compared by a hash that adds up over pages in any order, so a host with a
-third of all pages needs no more than one small row per token and task.
+Pages come in two layouts. If a page has text in an article or main element, that is its main text.
+On other pages each block of text is judged by the path of its tag: the paths of
+the host's pages of this layout form its template. Template blocks that say the same on every page,
+or that hold mostly links, are surroundings.
+In either layout, menus, adverts and the like are left out by their tags and class names.
 """
 
 from __future__ import annotations
@@ -15,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -41,19 +39,24 @@ MAIN_TAGS = frozenset(["article", "main"])
 CLOSING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 
-TEMPLATE_SHARE = 0.5
 CONSTANT_PAGES = 3
+MAX_TOKENS = 100_000
+"""Paths a task counts before it hands them on."""
+OWN_TEXT, INNER_TEXT = 1, 2
+"""What is main text at a template path: blocks right in its tag, and blocks in tags that the template lacks."""
 
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S | re.I)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
+# Names like no-sidebar or has-banner tell what stands elsewhere on the page.
+_ELSEWHERE = re.compile(r"(?<![a-z0-9_-])(?:no|has|with|without)[_-][a-z0-9_-]+")
 
 
 def _element(tag: str, attributes: str) -> str:
     """The tag with the words of its class, id and role; numbers in them differ by page and are left out."""
-    names = sorted({w for value in _NAME.findall(attributes) for w in _WORD.findall(value.lower())}) if attributes else ()
+    names = sorted({w for value in _NAME.findall(attributes) for w in _WORD.findall(_ELSEWHERE.sub("", value.lower()))}) if attributes else ()
     return ".".join([tag, *names])
 
 
@@ -100,82 +103,98 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
     return found
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and token: pages, the hash of the occurrence vector, and what its slot holds."""
-    tokens: dict[tuple[str, str], list[int]] = {}
-    for part in text_parts(batches, "html"):
-        for page, host, html in zip(*(part.column(c).to_pylist() for c in ("page_id", "host", "html")), strict=True):
-            counts: dict[str, int] = {}
-            slots: dict[str, tuple[int, int, int]] = {}
-            for path, text, links in blocks(html or ""):
-                if links < 0:
-                    counts[path] = counts.get(path, 0) + 1
-                elif text:
-                    chars, linked, content = slots.get(path, (0, 0, 0))
-                    slots[path] = chars + len(text), linked + links, zlib.crc32(text.encode(), content)
-            counts[""] = 1
-            for path, count in counts.items():
-                chars, linked, content = slots.get(path, (0, 0, 0))
-                mark = zlib.crc32(f"{page} {count}".encode()) << 31 ^ zlib.crc32(f"{count} {page}".encode())
-                total = tokens.setdefault((host, path), [0, 0, 0, 0, content, content])
-                total[:] = [total[0] + 1, total[1] ^ mark, total[2] + chars, total[3] + linked,
-                            min(total[4], content), max(total[5], content)]
-    names = ["pages", "vector", "chars", "link_chars", "least", "most"]
-    rows = [{"host": host, "path": path, **dict(zip(names, total, strict=True))} for (host, path), total in tokens.items()]
-    schema = pa.schema([("host", pa.string()), ("path", pa.string()), *[(name, pa.int64()) for name in names]])
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
+@lru_cache(1 << 14)
 def _outside(path: str) -> bool:
     for element in path.split("/"):
         tag, *names = element.split(".")
-        if tag in OUTSIDE_TAGS or OUTSIDE_NAMES.intersection(names):
+        if tag in OUTSIDE_TAGS or tag not in ("html", "body") and OUTSIDE_NAMES.intersection(names):
             return True
     return False
 
 
+@lru_cache(1 << 14)
 def _main(path: str) -> bool:
-    return any(element.split(".", 1)[0] in MAIN_TAGS for element in path.split("/"))
-
-
-def _template(table: pa.Table) -> pa.Table:
-    """The slots of one host's template that hold main text."""
-    tokens = table.to_pylist()
-    pages = max(t["pages"] for t in tokens)
-    classes: dict[tuple[int, int], list[dict]] = {}
-    for token in tokens:
-        classes.setdefault((token["pages"], token["vector"]), []).append(token)
-    frequent = [t for (count, _), members in classes.items() if count >= TEMPLATE_SHARE * pages for t in members]
-    has_article = any(_main(t["path"]) and not _outside(t["path"]) for t in frequent)
-
-    def main_text(token: dict) -> bool:
-        if _outside(token["path"]):
-            return False
-        if has_article and _main(token["path"]):
-            return True
-        constant = token["pages"] >= CONSTANT_PAGES and token["least"] == token["most"]
-        return not has_article and not constant and 2 * token["link_chars"] <= token["chars"]
+    return any(element.split(".", 1)[0] in MAIN_TAGS for element in path.split("/")) and not _outside(path)
+
+
+def _has_article(found: list[tuple[str, str, int]]) -> bool:
+    return any(text and _main(path) for path, text, _ in found)
+
+
+def _around(path: str) -> Iterator[str]:
+    """The paths of the tags around a path, from the nearest to the page itself."""
+    while path:
+        path = path.rpartition("/")[0]
+        yield path
+
 
-    kept = [t["path"] for t in tokens if main_text(t)]
-    return pa.table({"host": pa.array([tokens[0]["host"]]), "slots": pa.array([kept], pa.list_(pa.string()))})
+_COUNTS = ["pages", "chars", "link_chars", "inner_chars", "inner_link_chars", "least", "most"]
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each host and path of pages without an article: pages, text and link text right there and inside, its content."""
+    tokens: dict[tuple[str, str], list[int]] = {}
+
+    def counted() -> pa.RecordBatch:
+        columns = list(zip(*((*key, *total) for key, total in tokens.items()), strict=True)) or [()] * (2 + len(_COUNTS))
+        kinds = [pa.string()] * 2 + [pa.int64()] * len(_COUNTS)
+        tokens.clear()
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "path", *_COUNTS])
+
+    for part in text_parts(batches, "html"):
+        for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
+            found = blocks(html or "")
+            if _has_article(found):
+                continue
+            slots: dict[str, list[int]] = {"": [0] * 5}
+            for path, text, links in found:
+                if _outside(path):
+                    continue
+                slot = slots.setdefault(path, [0] * 5)
+                if text:
+                    slot[:] = slot[0] + len(text), slot[1] + links, slot[2], slot[3], zlib.crc32(text.encode(), slot[4])
+                    for outer in _around(path):
+                        around = slots.setdefault(outer, [0] * 5)
+                        around[2] += len(text)
+                        around[3] += links
+            for path, (*sizes, content) in slots.items():
+                total = tokens.setdefault((host, path), [0] * 5 + [content, content])
+                total[:] = [total[0] + 1, *(x + y for x, y in zip(total[1:5], sizes, strict=True)), min(total[5], content), max(total[6], content)]
+            if len(tokens) > MAX_TOKENS:
+                yield counted()
+    yield counted()
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """`(host, slots)`: for each host the paths of the slots that hold main text."""
-    tokens = pages.mapInArrow(
-        _occurrences, "host string, path string, pages long, vector long, chars long, link_chars long, least long, most long")
-    merged = tokens.groupBy("host", "path").agg(
-        F.sum("pages").alias("pages"), F.expr("bit_xor(vector)").alias("vector"), F.sum("chars").alias("chars"),
-        F.sum("link_chars").alias("link_chars"), F.min("least").alias("least"), F.max("most").alias("most"))
-    return merged.groupBy("host").applyInArrow(_template, "host string, slots array<string>")
+    """`(host, template)`: for each host with pages without an article, the template paths and what is main text there."""
+    tokens = pages.mapInArrow(_occurrences, ", ".join(["host string", "path string", *(f"{c} long" for c in _COUNTS)]))
+    sums = [F.sum(c).alias(c) for c in _COUNTS[:5]]
+    merged = saved(tokens.groupBy("host", "path").agg(*sums, F.min("least").alias("least"), F.max("most").alias("most")), "paths")
+    constant = (F.col("pages") >= CONSTANT_PAGES) & (F.col("least") == F.col("most"))
+    own = F.when(~constant & (2 * F.col("link_chars") <= F.col("chars")), OWN_TEXT).otherwise(0)
+    inner = F.when(2 * F.col("inner_link_chars") <= F.col("inner_chars"), INNER_TEXT).otherwise(0)
+    return (
+        merged.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", (own + inner).alias("main")))).alias("template"))
+    )
+
+
+def _main_text(html: str, template: dict[str, int]) -> str:
+    found = blocks(html)
+    if _has_article(found):
+        return "\n".join(text for path, text, _ in found if text and _main(path))
+
+    def wanted(path: str) -> bool:
+        if path in template:
+            return bool(template[path] & OWN_TEXT)
+        return bool(next((template[p] for p in _around(path) if p in template), INNER_TEXT) & INNER_TEXT)
+
+    return "\n".join(text for path, text, _ in found if text and not _outside(path) and wanted(path))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_parts(batches, "html"):
-        texts = []
-        for html, slots in zip(part.column("html").to_pylist(), part.column("slots").to_pylist(), strict=True):
-            wanted = set(slots or ())
-            texts.append("\n".join(text for path, text, _ in blocks(html or "") if text and path in wanted))
+        templates = part.column("template")
+        texts = [_main_text(html or "", dict(templates[n].as_py() or ())) for n, html in enumerate(part.column("html").to_pylist())]
         columns = [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())]
         yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text"])
 
@@ -190,5 +209,5 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url"), r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
     templates = saved(host_templates(pages), "templates")
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "slots").mapInArrow(
+    return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _extract, "page_id long, url string, text string")
