@@ -1,10 +1,13 @@
 """Main text of web pages, by their article element or else by what pages of one host share.
 
 Pages come in two layouts. If a page has text in an article or main element, that is its main text.
-On other pages each block of text is judged by the path of its tag: the paths of
-the host's pages of this layout form its template. Template blocks that say the same on every page,
-or that hold mostly links, are surroundings.
+On other pages each block of text is judged by the path of its tag: paths that recur on a fixed
+share of the host's pages of this layout form its template. Template blocks that say the same on
+every page, or that hold mostly links, are surroundings. Paths that only few pages have, such as
+headings with an id of their own, are judged by the nearest tag around them that is in the template.
 In either layout, menus, adverts and the like are left out by their tags and class names.
+
+The template is bounded, however many paths a host has: a path must recur to be in it.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ MAIN_TAGS = frozenset(["article", "main"])
 CLOSING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 
+TEMPLATE_SHARE = 0.2
 CONSTANT_PAGES = 3
 MAX_TOKENS = 100_000
 """Paths a task counts before it hands them on."""
@@ -170,11 +174,13 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tokens = pages.mapInArrow(_occurrences, ", ".join(["host string", "path string", *(f"{c} long" for c in _COUNTS)]))
     sums = [F.sum(c).alias(c) for c in _COUNTS[:5]]
     merged = saved(tokens.groupBy("host", "path").agg(*sums, F.min("least").alias("least"), F.max("most").alias("most")), "paths")
+    hosts = merged.where("path = ''").select("host", F.col("pages").alias("host_pages"))
     constant = (F.col("pages") >= CONSTANT_PAGES) & (F.col("least") == F.col("most"))
     own = F.when(~constant & (2 * F.col("link_chars") <= F.col("chars")), OWN_TEXT).otherwise(0)
     inner = F.when(2 * F.col("inner_link_chars") <= F.col("inner_chars"), INNER_TEXT).otherwise(0)
     return (
-        merged.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", (own + inner).alias("main")))).alias("template"))
+        merged.join(hosts, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
+        .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", (own + inner).alias("main")))).alias("template"))
     )
 
 
