@@ -41,13 +41,16 @@ SYLLABLES = {
 }
 
 _ALL_TITLES = "|".join(t for titles in TITLES.values() for t in titles.split())
+# Codes of countries whose numbers all have as many digits; there a number ends after its last digit, whatever follows.
+_FIXED_LENGTHS = r"(?:(?:1|7|44)(?: ?\(0\))?(?:[ .()-]{0,2}[0-9]){10}|(?:33|34)(?: ?\(0\))?(?:[ .()-]{0,2}[0-9]){9})(?![0-9A-Za-z])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}"
+    "phone": rf"(?<![0-9A-Za-z+])(?:\+{_FIXED_LENGTHS}"
+             r"|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\.?[0-9])"
              r"|(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4})(?![0-9A-Za-z])",
     "name": rf"(?<!\p{{L}})(?:{_ALL_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
 }
