@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    bpe, conversations, decontamination, html_text, language_model, near_duplicates, personal_data, quality_classifier,
-    quality_rules, secrets,
+    bpe, conversations, decontamination, filter_audit, html_text, language_model, near_duplicates, personal_data, quality_classifier,
+    quality_rules, secrets, spelling, toxicity,
 )
 
 
@@ -77,3 +77,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The measures and the verdict of the quality rules for every document."""
     return quality_rules.quality_report(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.train(documents, read_table(spark, folder, "labels"))
+    scores = toxicity.toxicity_scores(documents, model)
+    return scores.select("doc_id", quality_classifier.held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", "predicted")
+
+
+def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from each source, in every order in which they could run."""
+    return filter_audit.filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The longer words of the documents with their usual spelling."""
+    return spelling.spelling_variants(spelling.document_words(read_table(spark, folder, "documents")))
