@@ -6,7 +6,7 @@ All three are partial aggregations, so a busy user or window does not serialize
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import json_fields as J
@@ -72,6 +72,22 @@ def error_rates(log: DataFrame, size: str = "1 hour") -> DataFrame:
     )
 
 
+def error_rate_anomalies(rates: DataFrame, history_hours: int = 24, threshold: float = 3.0, min_failed: int = 5) -> DataFrame:
+    """Windows of ``error_rates`` in which a flow failed far more often than in the hours before.
+
+    The baseline is the flow's failure share over the ``history_hours`` before the window; ``score`` is how
+    many standard errors of a binomial count the window lies above it. Windows without history, or with a
+    baseline of 0 or 1, say nothing. Each flow has one row per window, so its ordered group stays small.
+    """
+    start = F.unix_micros("window_start")
+    before = Window.partitionBy("flow").orderBy(start).rangeBetween(-history_hours * 3_600_000_000, -1)
+    scored = rates.withColumn("baseline", F.sum("failed").over(before) / F.sum("replies").over(before)).where(
+        (F.col("baseline") > 0) & (F.col("baseline") < 1) & (F.col("failed") >= min_failed))
+    error = F.sqrt(F.col("baseline") * (1 - F.col("baseline")) / F.col("replies"))
+    return scored.withColumn("score", (F.col("failure_rate") - F.col("baseline")) / error).where(F.col("score") > threshold).select(
+        "window_start", "flow", "replies", "failed", "failure_rate", "baseline", "score")
+
+
 # Reference SQL (DuckDB) over the canonical log CTE ``log``; windows of one hour.
 ACTIVE_VIEWERS_SQL = """
 SELECT to_timestamp(h * 3600) AS window_start, to_timestamp(h * 3600 + 3600) AS window_end,
@@ -99,3 +115,14 @@ FROM (SELECT floor(epoch_us(ts) / 3600e6)::BIGINT AS h, flow, status FROM log
       WHERE flow IS NOT NULL AND status IS NOT NULL)
 GROUP BY h, flow
 """
+
+ERROR_RATE_ANOMALIES_SQL = f"""
+SELECT window_start, flow, replies, failed, failure_rate, baseline,
+       (failure_rate - baseline) / sqrt(baseline * (1 - baseline) / replies) AS score
+FROM (SELECT w.*, (SELECT sum(b.failed) / sum(b.replies) FROM ({ERROR_RATES_SQL}) b
+                   WHERE b.flow = w.flow AND b.window_start < w.window_start
+                     AND b.window_start >= w.window_start - INTERVAL 24 HOUR) AS baseline
+      FROM ({ERROR_RATES_SQL}) w)
+WHERE failed >= 5 AND baseline > 0 AND baseline < 1
+  AND (failure_rate - baseline) / sqrt(baseline * (1 - baseline) / replies) > 3
+"""

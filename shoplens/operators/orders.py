@@ -57,7 +57,17 @@ def requests(log: DataFrame) -> DataFrame:
     return finish_requests(grouped)
 
 
-def _order(reqs: DataFrame, action_type: str) -> Column:
+def request_uses(log: DataFrame) -> DataFrame:
+    """As ``requests``, but one row per use of a request id.
+
+    Services restart their id counters, so an id returns days later for another request. All
+    records of one request share ``ts``, which therefore tells its uses apart.
+    """
+    grouped = request_records(log).groupBy("user_id", "request_id", "flow", F.col("ts").alias("_use")).agg(*request_aggregates())
+    return finish_requests(grouped)
+
+
+def valid_order(action_type: str) -> Column:
     return (F.col("flow") == "order") & (F.col("action_type") == action_type) & (F.col("status") == "Valid")
 
 
@@ -79,8 +89,8 @@ def expired_reservations(reqs: DataFrame, ttl: str = "15 minutes", as_of: dt.dat
     elif not isinstance(as_of, Column):
         as_of = utc_literal(as_of)
     interval = F.expr(f"INTERVAL {ttl}")
-    rows = reqs.where(_order(reqs, "Reserve") | _order(reqs, "Paid")).select(
-        *ORDER_KEY, "request_id", "ts", _order(reqs, "Paid").alias("_paid"),
+    rows = reqs.where(valid_order("Reserve") | valid_order("Paid")).select(
+        *ORDER_KEY, "request_id", "ts", valid_order("Paid").alias("_paid"),
     )
     w = Window.partitionBy(*ORDER_KEY).orderBy(F.col("ts").desc(), F.col("_paid").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -102,8 +112,8 @@ def _earlier(flag: Column) -> Column:
 
 def unreserved_purchases(reqs: DataFrame) -> DataFrame:
     """Valid Paid order requests with no earlier Valid Reserve for the same order."""
-    rows = reqs.where(_order(reqs, "Reserve") | _order(reqs, "Paid")).select(
-        *ORDER_KEY, "request_id", "ts", "seq", _order(reqs, "Paid").alias("_paid"),
+    rows = reqs.where(valid_order("Reserve") | valid_order("Paid")).select(
+        *ORDER_KEY, "request_id", "ts", "seq", valid_order("Paid").alias("_paid"),
     )
     return rows.withColumn("_reserved", _earlier(~F.col("_paid"))).where(
         F.col("_paid") & ~F.col("_reserved")
@@ -115,8 +125,8 @@ def order_sequence_alerts(reqs: DataFrame) -> DataFrame:
     earlier Valid payment (``paid_without_payment``); one row per applicable reason."""
     rows = reqs.where(F.col("flow").isin("order", "payment")).select(
         *ORDER_KEY, "request_id", "ts", "seq",
-        _order(reqs, "Paid").alias("_paid"),
-        _order(reqs, "Refund").alias("_refund"),
+        valid_order("Paid").alias("_paid"),
+        valid_order("Refund").alias("_refund"),
         ((F.col("flow") == "payment") & (F.col("status") == "Valid")).alias("_payment"),
     )
     flagged = rows.withColumn("_after_refund", _earlier(F.col("_refund"))).withColumn(
@@ -156,30 +166,25 @@ def user_orders(reqs: DataFrame) -> DataFrame:
     )
 
 
-def cart_contents(reqs: DataFrame) -> DataFrame:
-    """Current cart per user and product from Valid cart actions since the user's last Valid
-    reservation: Add is +1, Remove is -1 but never below 0. Products at 0 are dropped.
+def cart_moves(reqs: DataFrame) -> DataFrame:
+    """Valid cart actions as steps of +1 and -1: ``user_id, product_id, ts, seq, _d``."""
+    return reqs.where(
+        (F.col("flow") == "cart_action") & (F.col("status") == "Valid") & F.col("cart_action").isin("Add", "Remove")
+    ).select(
+        "user_id", "product_id", "ts", "seq",
+        F.when(F.col("cart_action") == "Add", F.lit(1)).otherwise(F.lit(-1)).alias("_d"),
+    )
+
+
+def cart_quantities(moves: DataFrame, key: list[str]) -> DataFrame:
+    """``key, quantity``: what each cart line holds after its moves, never falling below 0; empty lines are dropped.
 
     The floor at 0 is applied without replaying row by row: for a walk of +1/-1 steps with
     running sum ``s``, the clamped end value is ``s_n - min(0, min_k s_k)``. Sums and lowest
     running sums are taken per hour in parallel, then combined.
     """
-    valid = F.col("status") == "Valid"
-    resets = reqs.where(_order(reqs, "Reserve")).groupBy("user_id").agg(
-        F.max(F.struct("ts", "seq")).alias("_reset")
-    )
-    moves = reqs.where(
-        (F.col("flow") == "cart_action") & valid & F.col("cart_action").isin("Add", "Remove")
-    ).select(
-        "user_id", "product_id", "ts", "seq",
-        F.when(F.col("cart_action") == "Add", F.lit(1)).otherwise(F.lit(-1)).alias("_d"),
-    )
-    live = moves.join(resets, "user_id", "left").where(
-        F.col("_reset").isNull() | (F.struct("ts", "seq") > F.col("_reset"))
-    )
-    key = ["user_id", "product_id"]
-    # Dealt anew after the join: a very active user's moves would else stay in one task.
-    hours = live.withColumn("_hour", time_bucket(F.col("ts"), 3600)).repartition(*key, "_hour")
+    # Dealt anew: a very active user's moves would else stay in the task of an earlier join.
+    hours = moves.withColumn("_hour", time_bucket(F.col("ts"), 3600)).repartition(*key, "_hour")
     w = Window.partitionBy(*key, "_hour").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     parts = hours.withColumn("_s", F.sum("_d").over(w)).groupBy(*key, "_hour").agg(
         F.sum("_d").alias("_total"), F.min("_s").alias("_low")
@@ -194,6 +199,18 @@ def cart_contents(reqs: DataFrame) -> DataFrame:
     ).where(F.col("quantity") > 0)
 
 
+def cart_contents(reqs: DataFrame) -> DataFrame:
+    """Current cart per user and product from Valid cart actions since the user's last Valid
+    reservation: Add is +1, Remove is -1 but never below 0. Products at 0 are dropped."""
+    resets = reqs.where(valid_order("Reserve")).groupBy("user_id").agg(
+        F.max(F.struct("ts", "seq")).alias("_reset")
+    )
+    live = cart_moves(reqs).join(resets, "user_id", "left").where(
+        F.col("_reset").isNull() | (F.struct("ts", "seq") > F.col("_reset"))
+    )
+    return cart_quantities(live, ["user_id", "product_id"])
+
+
 def payment_failures(reqs: DataFrame) -> DataFrame:
     """Payment requests whose reply is Invalid, with order, provider and amount."""
     return reqs.where((F.col("flow") == "payment") & (F.col("status") == "Invalid")).select(
@@ -216,7 +233,7 @@ def repeated_payment_failures(failures: DataFrame, at_least: int = 2, size: str
 
 # Reference SQL (DuckDB) over the canonical log CTE ``log``. ``REQUESTS_SQL`` is also the
 # body of a ``reqs`` CTE for the order checks below (see ``over_requests``).
-def _requests_sql() -> str:
+def _requests_sql(more: str = "") -> str:
     from shoplens.operators.payloads import REQUEST_ARGUMENTS_SQL
 
     return f"""
@@ -228,13 +245,14 @@ FROM (
                      'action_type': action_type, 'provider': provider, 'amount': amount}}, (ts, seq))
                FILTER (WHERE step = 0) AS a,
            arg_min({{'status': status}}, (ts, seq)) FILTER (WHERE step = 2) AS r
-    FROM ({REQUEST_ARGUMENTS_SQL})
-    GROUP BY user_id, request_id, flow
+    FROM ({REQUEST_ARGUMENTS_SQL}) AS steps
+    GROUP BY user_id, request_id, flow{more}
 )
 """
 
 
 REQUESTS_SQL = _requests_sql()
+REQUEST_USES_SQL = _requests_sql(", steps.ts")
 
 
 def over_requests(body: str) -> str:
@@ -242,6 +260,11 @@ def over_requests(body: str) -> str:
     return f", reqs AS ({REQUESTS_SQL})\n{body}"
 
 
+def over_uses(body: str) -> str:
+    """Reference SQL ``body`` with a ``reqs`` CTE of single uses of request ids, after the ``log`` CTE."""
+    return f", reqs AS ({REQUEST_USES_SQL})\n{body}"
+
+
 PAYMENT_FAILURES_BODY = (
     "SELECT user_id, request_id, order_id, provider, amount, ts FROM reqs "
     "WHERE flow = 'payment' AND status = 'Invalid'"

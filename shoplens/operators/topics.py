@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import json_fields as J
-from shoplens.functions.times import to_second
+from shoplens.functions.times import to_second, utc_date
 
 # Topic -> required fields of its message.
 TOPIC_FIELDS = {
@@ -107,6 +107,29 @@ def table_dead_letters(decoded: DataFrame) -> DataFrame:
     )
 
 
+def daily_site_report(rows: DataFrame) -> DataFrame:
+    """Usage of the shop per UTC day from the rows of the five result tables.
+
+    Redelivered messages count once. Negative session times are faults and left out; a day without
+    sessions has no average.
+    """
+    tables = rows.select("topic", "user_id", "request_id", "time", "log", "spent").distinct()
+
+    def of(topic: str) -> Column:
+        return F.col("topic") == topic
+
+    session = of("users_spend_time_online") & (F.col("spent") >= 0)
+    days = tables.groupBy(utc_date("time").alias("day")).agg(
+        F.count_distinct(F.when(of("user_trace"), F.col("user_id"))).alias("users"),
+        F.count_distinct(F.when(of("request_trace"), F.col("request_id"))).alias("requests"),
+        F.count_if(of("online_user")).cast("long").alias("logins"),
+        F.count_if(of("failed_login")).cast("long").alias("failed_logins"),
+        F.count_if(session).cast("long").alias("sessions"),
+        F.coalesce(F.sum(F.when(session, F.col("spent"))), F.lit(0)).cast("long").alias("total_spent"),
+    )
+    return days.withColumn("avg_spent", F.try_divide("total_spent", "sessions"))
+
+
 # Reference SQL (DuckDB) over a view ``table_messages``.
 def _id_sql(field: str, wrapper: str) -> str:
     return (
@@ -157,3 +180,16 @@ FROM (
     )
 ) WHERE reason IS NULL
 """
+
+DAILY_SITE_REPORT_SQL = f"""
+SELECT time::DATE AS day,
+       count(DISTINCT user_id) FILTER (WHERE topic = 'user_trace') AS users,
+       count(DISTINCT request_id) FILTER (WHERE topic = 'request_trace') AS requests,
+       count(*) FILTER (WHERE topic = 'online_user') AS logins,
+       count(*) FILTER (WHERE topic = 'failed_login') AS failed_logins,
+       count(*) FILTER (WHERE topic = 'users_spend_time_online' AND spent >= 0) AS sessions,
+       coalesce(sum(spent) FILTER (WHERE topic = 'users_spend_time_online' AND spent >= 0), 0)::BIGINT AS total_spent,
+       avg(spent) FILTER (WHERE topic = 'users_spend_time_online' AND spent >= 0) AS avg_spent
+FROM (SELECT DISTINCT topic, user_id, request_id, time, log, spent FROM ({INGEST_TABLE_TOPICS_SQL}))
+GROUP BY 1
+"""

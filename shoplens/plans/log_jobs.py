@@ -162,6 +162,10 @@ def error_rates(spark: SparkSession, base: str) -> DataFrame:
     return activity.error_rates(load_log(spark, base), "1 hour")
 
 
+def error_rate_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return activity.error_rate_anomalies(error_rates(spark, base))
+
+
 def product_reply_payloads(spark: SparkSession, base: str) -> DataFrame:
     return payloads.product_reply_payloads(load_actions(spark, base, ["CatalogProductDbRep"]))
 

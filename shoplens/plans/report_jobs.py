@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.flows import PAGE_VIEW_ACTIONS, SESSION_FLOWS
-from shoplens.operators import alerts, approx, catalog, checks, logins, orders, panels, reports, traces
+from shoplens.operators import alerts, approx, catalog, checks, logins, masking, orders, panels, reports, topics, traces
 from shoplens.operators.parse import decode_messages
 from shoplens.plans.log_jobs import flow_actions, load_actions, load_log, load_service, messages
 from shoplens.plans.metric_jobs import load_metrics
@@ -17,7 +17,7 @@ from shoplens.session import run_folder
 from shoplens.sinks import messages as sink_messages
 from shoplens.sinks import tables as sink_tables
 from shoplens.sources import files as file_source
-from shoplens.sources.tables import read_log_files, table_path
+from shoplens.sources.tables import read_log_files, read_table_messages, table_path
 
 
 def merged_alert_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -47,6 +47,18 @@ def archive_raw_log(spark: SparkSession, base: str) -> DataFrame:
     return sink_tables.read_archive(spark, path)
 
 
+def masked_log_export(spark: SparkSession, base: str) -> DataFrame:
+    """Write the log without credentials, partitioned by action, to a new folder and read it back."""
+    path = run_folder(spark, "masked_log")
+    sink_tables.archive_log(masking.masked_log(load_log(spark, base)), path)
+    return sink_tables.read_archive(spark, path)
+
+
+def daily_site_report(spark: SparkSession, base: str) -> DataFrame:
+    decoded = topics.decode_table_messages(read_table_messages(spark, table_path(base, "table_messages")))
+    return topics.daily_site_report(topics.table_rows(decoded))
+
+
 def trace_range_scan(spark: SparkSession, base: str) -> DataFrame:
     """Store user_trace by year, then read back one day, skipping other years."""
     path = run_folder(spark, "user_trace")

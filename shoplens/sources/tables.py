@@ -37,7 +37,7 @@ def read_table_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_metric_samples(spark: SparkSession, path: str) -> DataFrame:
-    """Scraped metric samples: ``metric, labels, ts, value``."""
+    """Scraped metric samples, of services or of the topics' consumers: ``metric, labels, ts, value``."""
     return spark.read.schema(METRIC_SAMPLES_SCHEMA).parquet(path)
 
 

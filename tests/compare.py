@@ -12,7 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("log_messages", "log_files", "table_messages", "metric_samples")
+TABLES = ("log_messages", "log_files", "table_messages", "metric_samples", "consumer_metrics")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
