@@ -7,6 +7,8 @@ matters are checked with ``schema_of_variant`` on the small sub-value first.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,24 +25,30 @@ def parse(text: Column) -> Column:
 # Path of the record inside the wrapping array of ``parse_wrapped``.
 RECORD = "$[0]"
 
+# Stands behind the record; drawn anew in each process, so that no message can hold it.
+_MARK = secrets.randbelow(1 << 62)
+
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+"""Session setting under which an object may name a member twice, as JSON allows; the last one counts."""
+
 
 def parse_wrapped(text: Column) -> Column:
-    """VARIANT of ``[text, length of text]``: an array whose first element is the record.
+    """VARIANT of ``[text, mark]``: an array whose first element is the record.
 
     Spark's parser stops after the first complete value and ignores what follows, so a bare
-    parse would accept ``{...} junk`` or two concatenated objects. The length behind the record
+    parse would accept ``{...} junk`` or two concatenated objects. The mark behind the record
     proves that the text is exactly one value: text that closes the array early loses it, and
     text of several values moves it. Stage this column in its own projection and read fields
     at ``RECORD + ".field"``, so the text is parsed once.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.char_length(text).cast("string"), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_MARK}]")))
 
 
 def is_single_object(text: Column, wrapped: Column) -> Column:
     """Whether ``text`` is exactly one JSON object, given ``wrapped = parse_wrapped(text)``."""
     return (
         wrapped.isNotNull()
-        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "long") == F.char_length(text), F.lit(False))
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "long") == _MARK, F.lit(False))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
         & text.rlike(r"^\s*\{")
     )

@@ -122,3 +122,16 @@ def ordered_position(
         .withColumn(out, (F.col("_n") + F.col("_off")).cast("long"))
         .drop("_bucket", "_n", "_off")
     )
+
+
+def running_total(df: DataFrame, ts: str, value: str, out: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows up to each row by ``ts``, which is unique.
+
+    Summed within time buckets in parallel; a small table of bucket sums carries the rest.
+    """
+    b = df.withColumn("_bucket", time_bucket(F.col(ts), bucket_seconds))
+    local = b.withColumn("_sum", F.sum(value).over(Window.partitionBy("_bucket").orderBy(ts)))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = b.groupBy("_bucket").agg(F.sum(value).alias("_all")).select(
+        "_bucket", F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_before"))
+    return local.join(carry, "_bucket").withColumn(out, F.col("_sum") + F.col("_before")).drop("_bucket", "_sum", "_before")

@@ -250,3 +250,11 @@ FROM (
 WHERE step = 0 AND flow IN ('catalog', 'product', 'cart_action', 'cart_list', 'order', 'payment')
   AND NOT coalesce(open_access, false)
 """
+
+# Net change of the online count per second, summed up over all seconds so far.
+ONLINE_COUNT_SQL = f"""
+SELECT second, (sum(sum(delta)) OVER (ORDER BY second))::BIGINT AS online_users
+FROM (SELECT date_trunc('second', ts) AS second, online::INTEGER - coalesce(lag(online) OVER w, false)::INTEGER AS delta
+      FROM ({LOGIN_STATE_SQL}) WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq))
+WHERE delta <> 0 GROUP BY second
+"""

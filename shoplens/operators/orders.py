@@ -30,10 +30,7 @@ def request_aggregates() -> list[Column]:
         F.when(F.col("step") == 0, F.struct("ts", "seq", *[F.col(c) for c in ARGUMENT_COLUMNS]))
     ).alias("_first")
     reply = F.min(F.when(F.col("step") == 2, F.struct("ts", "seq", "status"))).alias("_reply")
-    return [
-        F.min("ts").alias("ts"), F.min("seq").alias("seq"), F.count(F.lit(1)).alias("records"),
-        first_step, reply,
-    ]
+    return [F.min("seq").alias("seq"), F.count(F.lit(1)).alias("records"), first_step, reply]
 
 
 def finish_requests(grouped: DataFrame) -> DataFrame:
@@ -53,7 +50,7 @@ def request_records(log: DataFrame) -> DataFrame:
 
 def requests(log: DataFrame) -> DataFrame:
     """One row per ``(user_id, request_id, flow)``: start, record count, arguments, reply status."""
-    grouped = request_records(log).groupBy("user_id", "request_id", "flow").agg(*request_aggregates())
+    grouped = request_records(log).groupBy("user_id", "request_id", "flow").agg(F.min("ts").alias("ts"), *request_aggregates())
     return finish_requests(grouped)
 
 
@@ -63,8 +60,7 @@ def request_uses(log: DataFrame) -> DataFrame:
     Services restart their id counters, so an id returns days later for another request. All
     records of one request share ``ts``, which therefore tells its uses apart.
     """
-    grouped = request_records(log).groupBy("user_id", "request_id", "flow", F.col("ts").alias("_use")).agg(*request_aggregates())
-    return finish_requests(grouped)
+    return finish_requests(request_records(log).groupBy("user_id", "request_id", "flow", "ts").agg(*request_aggregates()))
 
 
 def valid_order(action_type: str) -> Column:

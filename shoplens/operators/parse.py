@@ -40,6 +40,7 @@ def decode_records(frame: DataFrame, text: str, keep: list[str]) -> DataFrame:
     The record is parsed once; the projections are staged so that each stage reads the
     previous stage's columns instead of parsing again. ``keep`` columns are carried through.
     """
+    frame.sparkSession.conf.set(J.REPEATED_MEMBERS, "true")
     parsed = frame.select(*keep, F.col(text).alias("_text"), J.parse_wrapped(F.col(text)).alias("_w"))
     w = F.col("_w")
     r = J.RECORD

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.scan import running_total
 from shoplens.operators import topics, traces
 from shoplens.operators.parse import LOG_COLUMNS, accepted, decode_messages, rejected
 from shoplens.session import run_folder
@@ -15,7 +16,7 @@ from shoplens.sinks import messages as sink_messages
 from shoplens.sinks import tables as sink_tables
 from shoplens.sources.tables import stream_table_messages, table_path
 from shoplens.streaming import jobs
-from shoplens.streaming.runner import run_available
+from shoplens.streaming.runner import read_latest
 
 LIVE_TABLES = {
     "user_trace": traces.user_trace,
@@ -152,6 +153,49 @@ def ingest_table_topics(spark: SparkSession, base: str) -> DataFrame:
     return read_ingested(spark, os.path.join(root, "tables"))
 
 
+def online_count_batches(out_root: str):
+    """``foreachBatch`` function turning online changes into a running count: ``second, online_users``.
+
+    A batch holds the changes between two watermarks, so all of them lie after those of earlier batches. It
+    starts from the net change of every earlier batch and writes its own beside its rows; a batch that is
+    run again after a failure does the same again.
+    """
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        totals = os.path.join(out_root, "changes")
+        changes = batch.groupBy(F.date_trunc("second", "ts").alias("second")).agg(F.sum("delta").alias("_change"))
+        changes.agg(F.coalesce(F.sum("_change"), F.lit(0)).alias("change")).write.mode("overwrite").parquet(
+            os.path.join(totals, f"batch={batch_id}"))
+        before = spark.read.parquet(totals).where(F.col("batch") < batch_id).agg(F.coalesce(F.sum("change"), F.lit(0))).first()[0]
+        running_total(changes, "second", "_change", "online_users").select(
+            "second", (F.col("online_users") + before).cast("long").alias("online_users")
+        ).write.mode("overwrite").parquet(os.path.join(out_root, "seconds", f"batch={batch_id}"))
+
+    return count
+
+
+def run_online_count(messages: DataFrame, out_root: str, checkpoint: str, delay: str = "6 hours") -> None:
+    """Keep the number of users online from a stream of log messages until it is drained.
+
+    One row per second in which some user's state changes, final once the watermark has passed it; a second
+    that the watermark cuts in two is written twice, and the later row counts (see ``read_online_count``).
+    """
+    deltas = jobs.stream_login_state(accepted(decode_messages(messages)), delay)
+    query = (
+        deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        .foreachBatch(online_count_batches(out_root)).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def read_online_count(spark: SparkSession, out_root: str) -> DataFrame:
+    """``second, online_users``: the last count written for each second."""
+    return read_latest(spark, os.path.join(out_root, "seconds"), ["second"])
+
+
 FEED_COLUMNS = ["kind", "key", "value"]
 FEED_KINDS = ["failed_login_burst", "online_delta", "request_trace", "session", "user_counters", "user_trace"]
 

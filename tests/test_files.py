@@ -6,7 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from shoplens.sources.files import file_dead_letters, parse_log_files, read_log_files
+from pyspark.sql import functions as F
+
+from shoplens.plans.rebuild_jobs import rebuild_tables
+from shoplens.sinks.tables import write_table
+from shoplens.sources.files import file_dead_letters, parse_log_files, read_log_files, read_split_log_files
 from tests.logrows import record
 
 
@@ -34,3 +38,61 @@ def test_folder_of_files(spark, tmp_path):
     rows = parse_log_files(read_log_files(spark, str(tmp_path))).collect()
     assert sorted((r.path.rsplit("/", 1)[1], r.line_no, r.action) for r in rows) == [
         ("a.jsonl", 1, "LoginReq"), ("a.jsonl", 2, "LogoutReq"), ("b.json", 1, "CatalogReq")]
+
+
+def test_files_split_over_tasks_keep_their_line_numbers(spark, tmp_path):
+    lines = [record("LoginReq", n, n, n) if n % 7 else " " * (n % 3) for n in range(1, 400)]
+    pretty = json.dumps(json.loads(record("CatalogReq", 2, 3, 9, server="Catalog")), indent=2)
+    contents = {
+        "a.jsonl": "\ufeff" + "\r\n".join(lines), "b.json": "\n" + pretty + "\n", "c.json": "\n\n" + lines[0], "d.jsonl": "{ cut off\n" + lines[1] + "\r\n" + lines[2],
+        "empty.jsonl": "", "blank.jsonl": "\n \n", "e f.jsonl": lines[3] + " junk\n" + lines[4],
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    whole = read_log_files(spark, str(tmp_path))
+    limits = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "100"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        split = read_split_log_files(spark, str(tmp_path))
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+
+    def found(rows):
+        return sorted((r.path.rsplit("/", 1)[1].replace("%20", " "), r.line_no, r.action, r.data) for r in rows.collect())
+
+    assert found(split.where("reason IS NULL")) == found(parse_log_files(whole))
+    dead = [(r.path.rsplit("/", 1)[1], r.line_no, r.reason) for r in split.where("reason IS NOT NULL").collect()]
+    assert sorted(dead) == [("d.jsonl", 1, "malformed"), ("e%20f.jsonl", 1, "malformed")]
+
+
+def test_rebuilt_sessions_span_files(spark, tmp_path):
+    (tmp_path / "b.jsonl").write_text(record("LoginReq", 1, 1, 0) + "\n" + record("LoginRep", 1, 1, 1, {"status": "Invalid"}) + "\nnot a record")
+    (tmp_path / "a.jsonl").write_text(record("LogoutReq", 1, 2, 65) + "\n" + record("LogoutReq", 2, 3, 70))
+    out = str(tmp_path / "out")
+    tables = {}
+    for row in rebuild_tables(spark, str(tmp_path / "*.jsonl"), out).collect():
+        tables.setdefault(row.target, []).append((row.user_id, row.request_id, row.log, row.spent))
+    assert tables["users_spend_time_online"] == [(1, None, None, 65)]
+    assert tables["online_user"] == [(1, None, None, None)] and tables["failed_login"] == [(1, None, None, None)]
+    assert sorted(tables["user_trace"]) == [(1, None, "LoginRep", None), (1, None, "LoginReq", None), (1, None, "LogoutReq", None), (2, None, "LogoutReq", None)]
+    assert len(tables["request_trace"]) == 4
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(out + "/dead_letters").collect()] == [(3, "malformed")]
+
+
+def test_a_search_by_user_skips_most_of_a_table(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr(
+        "xxhash64(id div 4) AS user_id", "timestamp_seconds(1772400000 + id) AS time", "repeat('x', 20) AS log").coalesce(1)
+    spark.conf.set("parquet.block.size", str(200_000))
+    spark.conf.set("parquet.enable.dictionary", "false")
+    try:
+        write_table(rows, str(tmp_path / "table"), lookup=["user_id"])
+    finally:
+        spark.conf.unset("parquet.block.size")
+        spark.conf.unset("parquet.enable.dictionary")
+    user = rows.first().user_id
+    search = spark.read.parquet(str(tmp_path / "table")).where(F.col("user_id") == user)
+    assert len(search.collect()) == 4
+    scan = search._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 60_000

@@ -7,12 +7,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, logins
+from shoplens.operators import activity, checks, logins, orders
 from shoplens.operators.parse import parse_logs
+from shoplens.plans.stream_jobs import read_online_count, run_online_count
 from shoplens.sources.tables import stream_log_messages
 from shoplens.streaming import jobs, windows
 from shoplens.streaming.runner import read_appended, run_available
-from tests.logrows import login, logout, messages, record
+from tests.logrows import login, logout, messages, order, payment, record
 
 HOUR = 3600.0
 
@@ -70,3 +71,46 @@ def test_windows_close_once(spark, tmp_path):
     got = read_appended(spark, sink).where(F.year("window_start") < 2100)
     batch = activity.active_viewers(parse_logs(spark.read.parquet(source)).where(F.col("user_id") != -1))
     assert sorted(got.collect()) == sorted(batch.collect())
+
+
+def test_online_count_across_restart(spark, tmp_path):
+    source, out = os.path.join(str(tmp_path / "input"), "part-*", "*.parquet"), str(tmp_path / "out")
+    batches = list(enumerate(_batches()))
+    offset = _stage(spark, str(tmp_path / "input"), batches[:2])
+    run_online_count(stream_log_messages(spark, source, max_files=1), out, str(tmp_path / "checkpoint"))
+    _stage(spark, str(tmp_path / "input"), batches[2:], offset)
+    run_online_count(stream_log_messages(spark, source, max_files=1), out, str(tmp_path / "checkpoint"))
+    counts = {(r.second.hour, r.second.second): r.online_users for r in read_online_count(spark, out).collect()}
+    # Users 1 and 2 log in, 2 anew after an hour, then both log out. Each new login first ends the one before.
+    assert counts == {(10, 0): 1, (10, 10): 2, (11, 0): 2, (12, 0): 1, (13, 0): 0}
+    everything = parse_logs(spark.read.parquet(source)).where(F.col("user_id") != -1)
+    assert logins.count_online_users(everything).first().online_users == 0
+
+
+def _order_alerts(spark, folder, batches):
+    _stage(spark, folder + "/input", list(enumerate(batches)))
+    log = parse_logs(stream_log_messages(spark, folder + "/input/part-*/*.parquet", max_files=1))
+    found = []
+    for name, stream in (("orders", jobs.stream_order_sequence_alerts(log)), ("requests", jobs.stream_request_violations(log)),
+                         ("failures", jobs.stream_payment_alerts(log).select("kind", "user_id", "request_id", "order_id", F.lit(None).cast("string").alias("reason")))):
+        run_available(stream, f"{folder}/{name}", f"{folder}/{name}-checkpoint", timeout_s=600)
+        found += [tuple(r) for r in read_appended(spark, f"{folder}/{name}").where("user_id > 0").collect()]
+    return sorted(found, key=str)
+
+
+def test_reused_request_ids_whatever_the_batches(spark, tmp_path):
+    week = 7 * 24 * HOUR
+    parts = [
+        order(1, 5, 0, 70, "Paid"), payment(1, 6, 10, 70, ok=False)[:2], payment(1, 6, 10, 70, ok=False)[2:] + order(2, 5, 20, 70, "Reserve"),
+        order(1, 5, week, 71, "Paid")[:2], order(1, 5, week, 71, "Paid")[2:] + payment(1, 6, week + 10, 70, ok=False) + order(1, 9, week + 20, 80, "Reserve")[:1],
+    ]
+    closing = [record(action, -1, -1, 0, {"orderId": 1}, "Card", time_text="2100-01-01T00:00:00Z") for action in ("OrderActionReq", "PaymentReq")]
+    many = _order_alerts(spark, str(tmp_path / "many"), [*parts, closing])
+    once = _order_alerts(spark, str(tmp_path / "once"), [[value for part in parts for value in part], closing])
+    assert many == once
+    log = parse_logs(spark.read.parquet(str(tmp_path / "once/input/part-*"))).where("user_id > 0")
+    reqs = orders.request_uses(log)
+    expected = [orders.order_sequence_alerts(reqs), orders.unreserved_purchases(reqs), checks.request_order_violations(log), orders.payment_failures(reqs)]
+    # The second failure of order 70 is also a repeated one.
+    assert len(once) == sum(frame.count() for frame in expected) + 1
+    assert [r[0] for r in once].count("repeated_failure") == 1 and [r[0] for r in once].count("unreserved") == 2
