@@ -9,7 +9,8 @@ alike enough share at least 42% of their sketch values (the chance of fewer is b
 similarity of 0.75, even if one text only extends the other), so a text whose values are mostly its
 own needs no comparison, and the others enter only the lists of their rarest shared values: a line
 found in a third of all texts joins nobody. A list takes the smallest document that holds its value as its leader, and lists with one
-leader are compared together. Large groups are compared in pairs of blocks.
+leader are compared together. Large groups are cut into blocks, and the group's first text goes into each. What is not linked to it
+that way is compared with all blocks; in a group of near copies little is left by then.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
+from shoplens.llm.hash_sets import hash_set, may_hold
 from shoplens.llm.tables import saved
 from shoplens.llm.words import shingles, split_words, text_parts
 
@@ -107,13 +110,14 @@ def _compare(percent: int):
         ids = np.concatenate(ids)
         root = similar_groups(ids, sets, percent)
         tied = root != ids
-        return pa.table({"node": ids[tied], "root": root[tied]})
+        leader = np.full(int(tied.sum()), table.column("leader")[0].as_py(), dtype=np.int64)
+        return pa.table({"leader": leader, "node": ids[tied], "root": root[tied]})
 
     return links
 
 
-def _comparisons(distinct: DataFrame) -> DataFrame:
-    """`(leader, left, right, doc_id)`: the groups of texts to compare, each a pair of blocks."""
+def _members(distinct: DataFrame) -> DataFrame:
+    """`(leader, doc_id, n_shingles)`: the texts of each group whose members may be alike."""
     shared = (
         distinct.select("doc_id", "n_shingles", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
         .withColumn("holders", F.count("*").over(Window.partitionBy("value")))
@@ -121,22 +125,67 @@ def _comparisons(distinct: DataFrame) -> DataFrame:
         .where("holders > 1")
     )
     needed = F.ceil(F.col("kept") * LEAST_SHARED)
-    members = (
+    return (
         shared.groupBy("doc_id", "n_shingles", "kept")
         .agg(F.array_sort(F.collect_list(F.struct("holders", "value", "leader"))).alias("values"))
         .where(F.size("values") >= needed)
         .select("doc_id", "n_shingles", F.explode(F.array_distinct(F.transform(
             F.slice("values", 1, (F.size("values") - needed + 1).cast("int")), lambda v: v["leader"]))).alias("leader"))
     )
-    members = saved(members, "members")
-    groups = members.groupBy("leader").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("total")).where("texts > 1")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """`(leader, blocks, first)`: into how many blocks each group of several texts is cut, and its smallest doc_id."""
+    groups = members.groupBy("leader").agg(
+        F.count("*").alias("texts"), F.sum("n_shingles").alias("total"), F.min("doc_id").alias("first"))
     blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    return (
-        members.join(groups.select("leader", blocks.alias("blocks")), "leader")
-        .select("leader", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("leader", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "doc_id")
-    )
+    return groups.where("texts > 1").select("leader", blocks.alias("blocks"), "first")
+
+
+def _own_block(count: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+
+
+def _links(comparisons: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """`(leader, node, root)`: links found among the texts of each comparison `(leader, left, right, doc_id)`.
+
+    Only texts to compare are shuffled, and always so: most others are left out by a bitmap of the wanted doc_ids.
+    """
+    wanted = documents.sparkSession.sparkContext.broadcast(hash_set(comparisons, "doc_id"))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(may_hold(wanted.value, ids)))
+
+    texts = documents.where("doc_id IS NOT NULL").mapInArrow(chosen, "doc_id long, text string")
+    compared = comparisons.join(texts.hint("merge"), "doc_id")
+    return saved(compared.groupBy("leader", "left", "right").applyInArrow(_compare(percent), "leader long, node long, root long"), "links")
+
+
+def _similar(members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links `(node, root)` that connect all texts of each group which similarities connect."""
+    blocks = saved(_blocks(members), "blocks")
+    placed = members.join(blocks, "leader").withColumn("own", _own_block("blocks"))
+    # The smallest text of a group stands in each of its blocks, so what is like it is linked in one pass.
+    firsts = blocks.select("leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("own"), F.col("first").alias("doc_id"))
+    together = placed.select("leader", "own", "doc_id").unionByName(firsts).distinct()
+    near = _links(saved(together.select("leader", F.col("own").alias("left"), F.col("own").alias("right"), "doc_id"), "comparisons"),
+                  documents, percent)
+    linked = near.select("leader", F.col("node").alias("doc_id"), F.col("root").alias("first"))
+    large = placed.where("blocks > 1")
+    loose = saved(large.where("doc_id <> first").join(linked, ["leader", "doc_id", "first"], "left_anti").select(
+        "leader", "doc_id", "n_shingles", "own", "blocks"), "loose")
+    if loose.isEmpty():
+        return near.select("node", "root")
+    sizes = loose.groupBy("leader").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("total")).select("leader", F.greatest(
+        F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int").alias("parts"))
+    ours = loose.join(sizes, "leader").select(
+        "leader", _own_block("parts").alias("left"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("right"), "doc_id")
+    theirs = large.join(sizes, "leader").select(
+        "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("left"), F.col("own").alias("right"), "doc_id")
+    rest = _links(saved(ours.unionByName(theirs).distinct(), "comparisons"), documents, percent)
+    return near.unionByName(rest).select("node", "root")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -157,9 +206,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     classes = signatures.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     classes = saved(classes, "classes")
     distinct = signatures.join(classes.select(F.col("class_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
-    # Written first, so that its true size is known: while it is small, only texts to compare are shuffled.
-    compared = saved(_comparisons(distinct), "comparisons").join(documents, "doc_id")
-    links = compared.groupBy("leader", "left", "right").applyInArrow(_compare(percent), "node long, root long")
+    links = _similar(saved(_members(distinct), "members"), documents, percent)
     roots = components(links).select(F.col("node").alias("class_id"), F.col("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "class_id", "doc_id"))
     return (
@@ -172,7 +219,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 def without_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     """The rows of `documents`, all columns kept, but for near-duplicates of a document that stays.
 
-    Of rows with one doc_id a single one stays; rows without doc_id all stay.
+    Of rows with one doc_id each text stays once; rows without doc_id all stay.
     """
     groups = saved(near_duplicates(documents, percent).select("doc_id", "kept"), "groups")
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
@@ -181,5 +228,5 @@ def without_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFram
     rest = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
     if repeated.isEmpty():
         return rest
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
