@@ -20,6 +20,9 @@ from shoplens.llm.tables import saved
 
 MAX_DRAWS = 25
 
+NAME_PARTS = 12
+"""Words of the longest name; more capitalised words in a row are a heading."""
+
 # Forms of address before a name, by gender and script.
 TITLES = {
     ("male", "latin"): "Mr Herr Monsieur Señor",
@@ -43,7 +46,8 @@ SYLLABLES = {
 }
 
 _ALL_TITLES = "|".join(t for titles in TITLES.values() for t in titles.split())
-_TITLE = rf"(?:{_ALL_TITLES})\.?(?: (?:Dr|Prof)\b\.?)*"
+# Repeated groups are possessive (*+, ++): others take a stack frame for each repetition, which long texts exhaust.
+_TITLE = rf"(?:{_ALL_TITLES})\.?(?: (?:Dr|Prof)\b\.?)*+"
 _PARTICLES = "van|von|der|den|de|la|le|di|da|del|dos|du|zu|zur|bin|ibn|al|el|ter|ten"
 _NAME_WORD = r"(?:[dl]['’])?\p{Lu}\p{L}*+(?:-\p{L}++|['’]\p{Lu}\p{L}*+)*+"
 _COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
@@ -52,13 +56,13 @@ _FIXED_LENGTHS = r"(?:(?:1|7|44)(?: ?\(0\))?(?:[ .()-]{0,2}[0-9]){10}|(?:33|34)(
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
     "phone": rf"(?<![0-9A-Za-z+])(?:\+{_FIXED_LENGTHS}"
              r"|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\.?[0-9])"
              r"|(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4})(?![0-9A-Za-z])",
-    "name": rf"(?<!\p{{L}}){_TITLE}(?:(?: (?:{_PARTICLES}))* (?:(?:\p{{Lu}}\.)+|{_NAME_WORD}))+(?!\p{{L}})",
+    "name": rf"(?<!\p{{L}}){_TITLE}(?:(?: (?:{_PARTICLES}))*+ (?:(?:\p{{Lu}}\.)++|{_NAME_WORD})(?!\p{{L}})){{1,{NAME_PARTS}}}+",
 }
 ANY = "|".join(PATTERNS.values())
 ANY_OR_WORD = "|".join([*(pattern for kind, pattern in PATTERNS.items() if kind != "name"), rf"(?<!\p{{L}}){_NAME_WORD}(?!\p{{L}})"])
@@ -193,7 +197,10 @@ def without_personal_data(documents: DataFrame, key: str | None = None) -> DataF
             lambda gap, old: F.concat(gap, F.coalesce(new(old), old, F.lit("")))), ""))
 
     new_text = F.when(text.rlike(PATTERNS["name"]), with_surrogates(ANY_OR_WORD)).otherwise(with_surrogates(ANY))
-    changed = with_entities.withColumn("text_hash", F.sha2(text, 256)).join(replaced, "text_hash", "left").withColumn("text", new_text)
+    # The row travels as one value, so that none of its columns can clash with those used here.
+    rows = with_entities.select(F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("row"), text.alias("text"), F.sha2(text, 256).alias("text_hash"))
+    changed = rows.join(replaced, "text_hash", "left").select("row", new_text.alias("text"))
+    values = {name: F.col("row").getField(name) for name in documents.columns} | {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return documents.where(~has_any).unionByName(changed.select(*documents.columns))
+        values["n_chars"] = F.char_length("text").cast(documents.schema["n_chars"].dataType)
+    return documents.where(~has_any).unionByName(changed.select(*[value.alias(name) for name, value in values.items()]))
