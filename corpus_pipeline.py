@@ -7,12 +7,15 @@ executors. All steps but the last return the columns of `documents`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import bpe, decontamination, near_duplicates, personal_data, quality_rules
 from shoplens.llm.jobs import read_table
-from shoplens.llm.tables import saved
+from shoplens.llm.tables import own_tables
+from shoplens.session import run_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,8 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the documents in `folder`."""
+    """Applies all stages to the documents in `folder`; a stage's own tables go once its output is written."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name.replace(" ", "_"))
+        output = os.path.join(run_folder(spark, name.replace(" ", "_")), "table")
+        with own_tables(spark):
+            result = stage(spark, docs, folder)
+            result.write.parquet(output)
+        docs = spark.read.schema(result.schema).parquet(output)
     return docs
