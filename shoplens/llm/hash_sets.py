@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,20 @@ def hash_set(hashes: DataFrame, column: str) -> np.ndarray:
     return found
 
 
+def with_members(rows: DataFrame, column: str, members: Broadcast, inside: bool = True) -> DataFrame:
+    """The rows whose whole number in `column` may be in the set of `members`, or with `inside` false all others.
+
+    A null is in no set. Nothing is shuffled, so texts can be left out before a join.
+    """
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch.column(batch.schema.get_field_index(column)).cast(pa.int64())
+            found = may_hold(members.value, pc.fill_null(numbers, 0).to_numpy().view(np.uint64))
+            yield batch.filter(pa.array((found & pc.is_valid(numbers).to_numpy(zero_copy_only=False)) == inside))
+
+    return rows.mapInArrow(chosen, rows.schema)
+
+
 def may_hold(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit `hashes` may be in the set."""
     place = (hashes % np.uint64(BITS)).astype(np.int64)

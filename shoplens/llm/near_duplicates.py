@@ -19,12 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
-from shoplens.llm.hash_sets import hash_set, may_hold
+from shoplens.llm.hash_sets import hash_set, with_members
 from shoplens.llm.tables import saved
 from shoplens.llm.words import shingles, split_words, text_parts
 
@@ -152,13 +151,7 @@ def _links(comparisons: DataFrame, documents: DataFrame, percent: int) -> DataFr
     Only texts to compare are shuffled, and always so: most others are left out by a bitmap of the wanted doc_ids.
     """
     wanted = documents.sparkSession.sparkContext.broadcast(hash_set(comparisons, "doc_id"))
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy().view(np.uint64)
-            yield batch.filter(pa.array(may_hold(wanted.value, ids)))
-
-    texts = documents.where("doc_id IS NOT NULL").mapInArrow(chosen, "doc_id long, text string")
+    texts = with_members(documents, "doc_id", wanted)
     compared = comparisons.join(texts.hint("merge"), "doc_id")
     return saved(compared.groupBy("leader", "left", "right").applyInArrow(_compare(percent), "leader long, node long, root long"), "links")
 
@@ -223,10 +216,11 @@ def without_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFram
     """
     groups = saved(near_duplicates(documents, percent).select("doc_id", "kept"), "groups")
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = saved(repeated, "repeated")
-    rest = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
-    if repeated.isEmpty():
-        return rest
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
+    repeated = saved(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    # Most documents stay without a question and are not shuffled.
+    in_question = documents.sparkSession.sparkContext.broadcast(hash_set(dropped.unionByName(repeated), "doc_id"))
+    rest = with_members(documents, "doc_id", in_question).join(dropped.hint("merge"), "doc_id", "left_anti").select(*documents.columns)
+    if not repeated.isEmpty():
+        once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        rest = rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
+    return with_members(documents, "doc_id", in_question, inside=False).unionByName(rest)
