@@ -20,6 +20,8 @@ CASES = {
     "request_trace": (log_jobs.request_trace, over_log(traces.REQUEST_TRACE_SQL)),
     "online_user": (log_jobs.online_user, over_log(traces.ONLINE_USER_SQL)),
     "failed_login": (log_jobs.failed_login, over_log(traces.FAILED_LOGIN_SQL)),
+    "trace_requests": (log_jobs.trace_requests, traces.TRACE_REQUESTS_SQL),
+    "trace_users": (log_jobs.trace_users, traces.TRACE_USERS_SQL),
     "log_preview": (log_jobs.log_preview, over_log(traces.LOG_PREVIEW_SQL)),
     "request_timeline": (log_jobs.request_timeline, over_log(traces.REQUEST_TIMELINE_SQL)),
     "user_timeline": (log_jobs.user_timeline, over_log(traces.USER_TIMELINE_SQL)),
