@@ -1,206 +1,222 @@
-"""Main text of web pages, by their article element or else by what pages of one host share.
-
-Pages come in two layouts. If a page has text in an article or main element, that is its main text.
-On other pages each block of text is judged by the path of its tag: paths that recur on a fixed
-share of the host's pages of this layout form its template. Template blocks that say the same on
-every page, or that hold mostly links, are surroundings. Paths that only few pages have, such as
-headings with an id of their own, are judged by the nearest tag around them that is in the template.
-In either layout, menus, adverts and the like are left out by their tags and class names.
-
-The template is bounded, however many paths a host has: a path must recur to be in it.
+"""Main text of web pages, by the template that pages of one host share.
+
+Every element (by its path) and every text outside of articles (by path and words) is a token. Tokens
+that occur equally often on each page of a host form an equivalence class; classes of several tokens
+on a fixed share of the pages are the host's template. As tokens are paths, classes nest by themselves.
+What a template element holds is a slot:
+
+- a text of the same class as the element around it is part of the template, such as a motto;
+- a slot with mostly link text is a menu;
+- `article` elements are the main text if they hold more than what stands beside them, else teasers;
+- all other slots are main text.
+
+Tags and class names are hints: what they mark as menu, advert, form or comments is left out, unless
+it wraps the page. Elements that few pages have belong to the nearest slot around them, so no text is
+lost and a template is bounded, however many paths a host has. Pages with and without articles have
+templates of their own.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from html import unescape
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.html_pages import Page, hashed, inside, read_page
 from shoplens.llm.tables import saved
 from shoplens.llm.words import text_parts
 
-# Tags that only mark up words inside a block.
-INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time "
-    "tt u var wbr".split())
-# Tags whose content is not page text.
-HIDDEN = "script style noscript template svg iframe object textarea select"
-# Tags and words in class or id names that mark the surroundings of an article.
-OUTSIDE_TAGS = frozenset("head nav header footer aside form menu dialog button".split())
+# Tags and words in class, id or role names that mark the surroundings of an article.
+OUTSIDE_TAGS = frozenset("head nav header footer aside menu dialog button select svg object template".split())
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header login "
     "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related replies "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-MAIN_TAGS = frozenset(["article", "main"])
-# Tags that end an open tag of the same kind when they begin.
-CLOSING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
-VOID = frozenset("area base col embed hr input link meta param source track".split())
+_STORY_NAMES = OUTSIDE_NAMES - {"header"}
+PAGE_TAGS = frozenset(["", "html", "body", "main", "article"])
+"""Their names tell about the page, not about themselves."""
 
 TEMPLATE_SHARE = 0.2
-CONSTANT_PAGES = 3
+CLASS_TOKENS = 2
+FIXED_PAGES = 3
+"""Pages on which a text must recur before it counts as part of the template."""
 MAX_TOKENS = 100_000
-"""Paths a task counts before it hands them on."""
-OWN_TEXT, INNER_TEXT = 1, 2
-"""What is main text at a template path: blocks right in its tag, and blocks in tags that the template lacks."""
-
-_TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S | re.I)
-_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_WORD = re.compile(r"[a-z]+")
-# Names like no-sidebar or has-banner tell what stands elsewhere on the page.
-_ELSEWHERE = re.compile(r"(?<![a-z0-9_-])(?:no|has|with|without)[_-][a-z0-9_-]+")
-
-
-def _element(tag: str, attributes: str) -> str:
-    """The tag with the words of its class, id and role; numbers in them differ by page and are left out."""
-    names = sorted({w for value in _NAME.findall(attributes) for w in _WORD.findall(_ELSEWHERE.sub("", value.lower()))}) if attributes else ()
-    return ".".join([tag, *names])
-
-
-def blocks(html: str) -> list[tuple[str, str, int]]:
-    """The blocks of a page in order: path of the tag they stand in, text, and how much of it is link text."""
-    found: list[tuple[str, str, int]] = []
-    stack: list[str] = []
-    pieces: list[str] = []
-    in_link, link_chars, at = False, 0, 0
-
-    def end_block() -> None:
-        nonlocal link_chars
-        text = " ".join(unescape("".join(pieces)).split())
-        found.append(("/".join(stack), text, link_chars))
-        pieces.clear()
-        link_chars = 0
-
-    for match in _TAG.finditer(html):
-        pieces.append(html[at : match.start()])
-        link_chars += (match.start() - at) * in_link
-        at = match.end()
-        tag = (match[3] or "").lower()
-        if tag in INLINE:
-            in_link = not match[2] if tag == "a" else in_link
-            if tag == "br":
-                pieces.append(" ")
-            continue
-        if not tag:
-            continue
-        end_block()
-        if match[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].split(".", 1)[0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
-        elif tag in VOID or match[4].endswith("/"):
-            continue
-        else:
-            if stack and stack[-1].split(".", 1)[0] in CLOSING.get(tag, "").split():
-                stack.pop()
-            stack.append(_element(tag, match[4]))
-            found.append(("/".join(stack), "", -1))
-    pieces.append(html[at:])
-    end_block()
-    return found
-
-
-@lru_cache(1 << 14)
-def _outside(path: str) -> bool:
-    for element in path.split("/"):
-        tag, *names = element.split(".")
-        if tag in OUTSIDE_TAGS or tag not in ("html", "body") and OUTSIDE_NAMES.intersection(names):
-            return True
-    return False
-
+"""Tokens a task counts before it hands them on."""
+OWN_TEXT, INNER_TEXT, ARTICLE = 1, 2, 4
+"""What is main text at a template element: blocks right in it, blocks in elements the template lacks, it as an article."""
 
-@lru_cache(1 << 14)
-def _main(path: str) -> bool:
-    return any(element.split(".", 1)[0] in MAIN_TAGS for element in path.split("/")) and not _outside(path)
+_SUMS = ["pages", "vector", "chars", "link_chars", "inner_chars", "inner_link_chars", "beside"]
+_KEYS = ["host", "layout", "token"]
 
 
-def _has_article(found: list[tuple[str, str, int]]) -> bool:
-    return any(text and _main(path) for path, text, _ in found)
+@dataclass
+class Layout:
+    """What tags and names say about a page's elements: whether outside the main text, and their outermost article."""
 
+    outside: list[bool]
+    article: list[int]
+    in_main: list[bool]
+    with_article: bool
+    """Pages with and without an article or main element have templates of their own."""
 
-def _around(path: str) -> Iterator[str]:
-    """The paths of the tags around a path, from the nearest to the page itself."""
-    while path:
-        path = path.rpartition("/")[0]
-        yield path
 
+def _hinted(tag: str, names: frozenset[str], in_story: bool) -> bool:
+    """Whether tag or names mark an element as surroundings; an article's own header is part of it."""
+    if tag in OUTSIDE_TAGS or tag == "form":
+        return not (in_story and tag == "header")
+    return tag not in PAGE_TAGS and not names.isdisjoint(_STORY_NAMES if in_story else OUTSIDE_NAMES)
 
-_COUNTS = ["pages", "chars", "link_chars", "inner_chars", "inner_link_chars", "least", "most"]
 
+def page_layout(page: Page) -> Layout:
+    """Follows the hints from the page inwards, passing over those on elements that wrap the page.
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and path of pages without an article: pages, text and link text right there and inside, its content."""
-    tokens: dict[tuple[str, str], list[int]] = {}
+    A form or an element with a telling name wraps the page if it holds half of its text and all of its
+    articles, and if it is a form, holds the title, or nothing is left without it.
+    """
+    size = len(page.tag)
+    own = [0] * size
+    for element, text, _ in page.blocks:
+        own[element] += len(text)
+    chars = inside(page, own)
+    mains = inside(page, [int(tag in ("article", "main")) for tag in page.tag])
+    titles = inside(page, [int(tag in ("h1", "main")) for tag in page.tag])
+
+    def follow(anything_left: bool) -> Layout:
+        found = Layout([False] * size, [0] * size, [False] * size, False)
+        for element in range(1, size):
+            around, tag = page.parent[element], page.tag[element]
+            article = found.article[around]
+            wraps = (
+                tag not in OUTSIDE_TAGS and not article and 2 * chars[element] >= chars[0] > 0 and mains[element] == mains[0]
+                and (tag == "form" or titles[element] > 0 or not anything_left)
+            )
+            found.outside[element] = found.outside[around] or not wraps and _hinted(tag, page.names[element], article > 0 or found.in_main[around])
+            found.in_main[element] = found.in_main[around] or tag == "main"
+            found.article[element] = article or (element if tag == "article" else 0)
+            found.with_article |= tag in ("article", "main") and not found.outside[element]
+        return found
+
+    layout = follow(True)
+    if layout.with_article or any(not layout.outside[element] for element, _, _ in page.blocks):
+        return layout
+    return follow(False)
+
+
+def _sizes(page: Page, layout: Layout) -> tuple[list[int], list[int], int]:
+    """Text and link text right in each element, surroundings left out, and the text beside articles that is no link."""
+    chars, links, beside = [0] * len(page.tag), [0] * len(page.tag), 0
+    for element, text, link_chars in page.blocks:
+        if not layout.outside[element]:
+            chars[element] += len(text)
+            links[element] += link_chars
+            beside += (len(text) - link_chars) * (not layout.article[element])
+    return chars, links, beside
+
+
+def _page_tokens(page: Page, layout: Layout, key: str) -> Iterator[tuple[int, list[int]]]:
+    """Each token of a page once, with its sums; `vector` stands for its number of occurrences on this very page."""
+    chars, links, beside = _sizes(page, layout)
+    inner = list(zip(chars, links, inside(page, chars), inside(page, links), strict=True))
+    times: Counter[int] = Counter()
+    sums: dict[int, list[int]] = defaultdict(lambda: [0] * 4)
+    for element, path in enumerate(page.path):
+        if not layout.outside[element]:
+            times[path] += 1
+            sums[path] = [a + b for a, b in zip(sums[path], inner[element], strict=True)]
+    for element, text, _ in page.blocks:
+        if not layout.outside[element] and not layout.article[element]:
+            times[hashed(page.path[element], text)] += 1
+    vectors = {n: zlib.crc32(f"{key} {n}".encode()) for n in set(times.values())}
+    for token, n in times.items():
+        yield token, [1, vectors[n], *sums[token], beside]
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each host and token the sums over the pages of a task."""
+    found: dict[tuple[str, int, int], list[int]] = {}
 
     def counted() -> pa.RecordBatch:
-        columns = list(zip(*((*key, *total) for key, total in tokens.items()), strict=True)) or [()] * (2 + len(_COUNTS))
-        kinds = [pa.string()] * 2 + [pa.int64()] * len(_COUNTS)
-        tokens.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "path", *_COUNTS])
+        columns = list(zip(*((*key, *sums) for key, sums in found.items()), strict=True)) or [()] * len(_KEYS + _SUMS)
+        found.clear()
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if n else pa.string()) for n, c in enumerate(columns)], names=_KEYS + _SUMS)
 
     for part in text_parts(batches, "html"):
-        for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
-            found = blocks(html or "")
-            if _has_article(found):
-                continue
-            slots: dict[str, list[int]] = {"": [0] * 5}
-            for path, text, links in found:
-                if _outside(path):
-                    continue
-                slot = slots.setdefault(path, [0] * 5)
-                if text:
-                    slot[:] = slot[0] + len(text), slot[1] + links, slot[2], slot[3], zlib.crc32(text.encode(), slot[4])
-                    for outer in _around(path):
-                        around = slots.setdefault(outer, [0] * 5)
-                        around[2] += len(text)
-                        around[3] += links
-            for path, (*sizes, content) in slots.items():
-                total = tokens.setdefault((host, path), [0] * 5 + [content, content])
-                total[:] = [total[0] + 1, *(x + y for x, y in zip(total[1:5], sizes, strict=True)), min(total[5], content), max(total[6], content)]
-            if len(tokens) > MAX_TOKENS:
+        for page_id, url, host, html in zip(*(part.column(c).to_pylist() for c in ("page_id", "url", "host", "html")), strict=True):
+            page = read_page(html or "")
+            layout = page_layout(page)
+            for token, sums in _page_tokens(page, layout, f"{page_id} {url}"):
+                key = host, int(layout.with_article), token
+                total = found.get(key)
+                found[key] = sums if total is None else [a + b for a, b in zip(total, sums, strict=True)]
+            if len(found) > MAX_TOKENS:
                 yield counted()
     yield counted()
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """`(host, template)`: for each host with pages without an article, the template paths and what is main text there."""
-    tokens = pages.mapInArrow(_occurrences, ", ".join(["host string", "path string", *(f"{c} long" for c in _COUNTS)]))
-    sums = [F.sum(c).alias(c) for c in _COUNTS[:5]]
-    merged = saved(tokens.groupBy("host", "path").agg(*sums, F.min("least").alias("least"), F.max("most").alias("most")), "paths")
-    hosts = merged.where("path = ''").select("host", F.col("pages").alias("host_pages"))
-    constant = (F.col("pages") >= CONSTANT_PAGES) & (F.col("least") == F.col("most"))
-    own = F.when(~constant & (2 * F.col("link_chars") <= F.col("chars")), OWN_TEXT).otherwise(0)
+    """`(host, template)`: the classes of a host's template, each with its layout, its pages and its tokens with their use."""
+    found = pages.mapInArrow(_tokens, "host string, " + ", ".join(f"{name} long" for name in _KEYS[1:] + _SUMS))
+    tokens = saved(found.groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS]), "tokens")
+    # The page itself is a token too, with the hash 0.
+    layouts = tokens.where("token = 0").select("host", "layout", F.col("pages").alias("layout_pages"))
+    own = F.when(2 * F.col("link_chars") <= F.col("chars"), OWN_TEXT).otherwise(0)
     inner = F.when(2 * F.col("inner_link_chars") <= F.col("inner_chars"), INNER_TEXT).otherwise(0)
+    article = F.when(F.col("inner_chars") - F.col("inner_link_chars") >= F.col("beside"), ARTICLE).otherwise(0)
     return (
-        merged.join(hosts, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
-        .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", (own + inner).alias("main")))).alias("template"))
+        tokens.join(layouts, ["host", "layout"]).where(F.col("pages") >= TEMPLATE_SHARE * F.col("layout_pages"))
+        .groupBy("host", "layout", "pages", "vector").agg(F.collect_list(F.struct("token", (own + inner + article).alias("use"))).alias("tokens"))
+        .where(F.size("tokens") >= CLASS_TOKENS)
+        .groupBy("host").agg(F.collect_list(F.struct("layout", "pages", "tokens")).alias("template"))
     )
 
 
-def _main_text(html: str, template: dict[str, int]) -> str:
-    found = blocks(html)
-    if _has_article(found):
-        return "\n".join(text for path, text, _ in found if text and _main(path))
-
-    def wanted(path: str) -> bool:
-        if path in template:
-            return bool(template[path] & OWN_TEXT)
-        return bool(next((template[p] for p in _around(path) if p in template), INNER_TEXT) & INNER_TEXT)
-
-    return "\n".join(text for path, text, _ in found if text and not _outside(path) and wanted(path))
+def main_text(html: str, template: list[dict]) -> str:
+    """The blocks of a page that fill main slots of the template, joined by line feeds."""
+    page = read_page(html)
+    layout = page_layout(page)
+    chars, links, beside = _sizes(page, layout)
+    inner_chars, inner_links = inside(page, chars), inside(page, links)
+    classes = [group for group in template if group["layout"] == layout.with_article]
+    known = {member["token"]: (number, member["use"]) for number, group in enumerate(classes) for member in group["tokens"]}
+    slot = [0] * len(page.path)
+    for element in range(1, len(slot)):
+        slot[element] = element if page.path[element] in known else slot[page.parent[element]]
+
+    def is_main(article: int) -> bool:
+        if page.path[article] in known:
+            return bool(known[page.path[article]][1] & ARTICLE)
+        return inner_chars[article] - inner_links[article] >= beside
+
+    main = {article: is_main(article) for article in set(layout.article) - {0} if not layout.outside[article]}
+    has_main = any(main.values()) or any(layout.in_main[element] and not layout.outside[element] for element, _, _ in page.blocks)
+    kept, fixed = [], []
+    for element, text, _ in page.blocks:
+        if layout.outside[element]:
+            continue
+        if layout.article[element]:
+            if main[layout.article[element]]:
+                kept.append(text)
+            continue
+        if has_main and not layout.in_main[element]:
+            continue
+        number, use = known.get(page.path[slot[element]], (None, OWN_TEXT | INNER_TEXT))
+        if not use & (OWN_TEXT if slot[element] == element else INNER_TEXT):
+            continue
+        same = slot[element] == element and known.get(hashed(page.path[element], text), (-1,))[0] == number
+        (fixed if same and classes[number]["pages"] >= FIXED_PAGES else kept).append(text)
+    # A page can't be all template: where a host repeats whole pages, their text stays.
+    return "\n".join(kept or fixed)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_parts(batches, "html"):
         templates = part.column("template")
-        texts = [_main_text(html or "", dict(templates[n].as_py() or ())) for n, html in enumerate(part.column("html").to_pylist())]
+        texts = [main_text(html or "", templates[n].as_py() or []) for n, html in enumerate(part.column("html").to_pylist())]
         columns = [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())]
         yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text"])
 

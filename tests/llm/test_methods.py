@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from shoplens.llm import bpe, html_text, language_model, near_duplicates, quality_classifier, quality_rules
+from shoplens.llm import bpe, html_pages, language_model, near_duplicates, quality_classifier, quality_rules
 from shoplens.llm.decontamination import BenchmarkWindows
 from shoplens.llm.patterns import PatternSet
 
@@ -73,7 +73,8 @@ def test_a_text_that_extends_another_by_a_third_is_linked():
 def test_page_blocks():
     page = """<html><body><nav><a href="/x">Menu</a></nav><article><h1>A &amp; B</h1><p><b>One
       <i>two</i><br>three<p>Four</p><script>var t = "</p>";</script></article><!-- <p>no</p> --><footer>&copy; me</footer>"""
-    texts = [(path.rsplit("/", 1)[-1], text) for path, text, _ in html_text.blocks(page) if text]
+    read = html_pages.read_page(page)
+    texts = [(read.tag[element], text) for element, text, _ in read.blocks]
     assert texts == [("nav", "Menu"), ("h1", "A & B"), ("p", "One two three"), ("p", "Four"), ("footer", "© me")]
 
 
