@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import saved
@@ -25,7 +25,7 @@ PATTERNS = (
 BASE_KINDS = ("assign", "access", "hex")
 EXAMPLE_OWNERS = 3
 
-_SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,value:long>>"
+_MATCHES = "array<struct<kind_no:int,nth:int,gap:int,length:int,size:int,value:long>>"
 
 
 def _may_hold(text: Column, kind: str) -> Column:
@@ -40,30 +40,37 @@ def _may_hold(text: Column, kind: str) -> Column:
     return text.rlike(f"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{24}}){mixed}")
 
 
-def _found(text: Column, number: int) -> Column:
-    """The places (code points) and hashed values of one kind, leftmost and non-overlapping."""
-    kind, pattern, group, least = PATTERNS[number]
+def _matches(text: Column, number: int) -> Column:
+    """The matches of one kind in order: how far each begins behind the last one, its length, its value's length and hash."""
+    kind, pattern, group, _ = PATTERNS[number]
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     # What lies between matches gives their places: regular expressions here return no offsets.
-    steps = F.zip_with(
-        F.slice(F.transform(F.split(text, pattern, -1), F.char_length), 1, F.size(whole)),
-        F.arrays_zip(whole.alias("whole"), value.alias("value")),
-        lambda gap, match: F.struct(gap.alias("gap"), match["whole"].alias("whole"), match["value"].alias("value")),
+    gaps = F.slice(F.transform(F.split(text, pattern, -1), F.char_length), 1, F.size(whole))
+    matches = F.transform(F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value")), lambda match, nth: F.struct(
+        F.lit(number).alias("kind_no"), nth.alias("nth"), match["gap"].alias("gap"), F.char_length(match["whole"]).alias("length"),
+        F.char_length(match["value"]).alias("size"), F.xxhash64(match["value"]).alias("value")))
+    return F.when(_may_hold(text, kind), matches).otherwise(F.array().cast(_MATCHES))
+
+
+def _placed(matches: DataFrame) -> DataFrame:
+    """`(row, owner, span)` from the matches of each text, by running sums; an opaque string that meets another kind is left out."""
+    in_order = Window.partitionBy("row", "kind_no").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    behind = Window.partitionBy("row").orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, 0)
+    kinds, least = (F.array(*[F.lit(pattern[n]) for pattern in PATTERNS]) for n in (0, 3))
+    opaque = F.col("kind_no") == len(PATTERNS) - 1
+    spans = (
+        matches.select("row", "owner", F.explode("matches").alias("match")).select("row", "owner", "match.*").repartition("row")
+        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_order).cast("int"))
+        .withColumn("start", F.col("end") - F.col("length")).where(F.col("size") >= least[F.col("kind_no")])
     )
-    moved = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
-        lambda seen, step: F.struct(
-            (seen["at"] + step["gap"] + F.char_length(step["whole"])).alias("at"),
-            F.when(F.char_length(step["value"]) >= least, F.concat(seen["spans"], F.array(F.struct(
-                (seen["at"] + step["gap"]).alias("start"), F.lit(number).alias("kind_no"),
-                (seen["at"] + step["gap"] + F.char_length(step["whole"])).alias("end"),
-                F.lit(kind).alias("kind"), F.xxhash64(step["value"]).alias("value"),
-            )))).otherwise(seen["spans"]).alias("spans"),
-        ),
-    )["spans"]
-    return F.when(_may_hold(text, kind), moved).otherwise(F.array().cast(_SPANS))
+    apart = (
+        spans.withColumn("last_end", F.max(F.when(~opaque, F.col("end"))).over(before))
+        .withColumn("next_start", F.min(F.when(~opaque, F.col("start"))).over(behind))
+        .where(~opaque | ((F.coalesce("last_end", F.lit(0)) <= F.col("start")) & (F.coalesce("next_start", "end") >= F.col("end"))))
+    )
+    return apart.select("row", "owner", F.struct("start", "kind_no", "end", kinds[F.col("kind_no")].alias("kind"), "value").alias("span"))
 
 
 def _listed(spans: Column) -> Column:
@@ -82,24 +89,20 @@ def secret_spans(documents: DataFrame, owner: str = "source", example_owners: in
     A null or empty text has no spans. Rows without an owner count as one owner. Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = documents.select(
+    found = saved(documents.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-        F.concat(*[_found(text, n) for n in range(len(PATTERNS) - 1)]).alias("base"), _found(text, len(PATTERNS) - 1).alias("more"),
-    )
-    apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    found = saved(found.select("row", "doc_id", "owner", F.concat("base", apart).alias("spans")), "secrets")
-    spans = found.select("row", "doc_id", "owner", F.explode_outer("spans").alias("span"))
-    owners = (
-        spans.where("span is not null").select(F.col("span.value").alias("value"), "owner").distinct()
-        .groupBy("value").agg(F.count("*").alias("owners"))
+        F.concat(*[_matches(text, n) for n in range(len(PATTERNS))]).alias("matches"),
+    ), "secrets")
+    spans = saved(_placed(found), "spans")
+    owners = spans.select(F.col("span.value").alias("value"), "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
+    listed = (F.col("span.kind") != "opaque") | (F.col("owners") < example_owners)
+    of_text = (
+        spans.withColumn("value", F.col("span.value")).join(owners, "value").where(listed)
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.col("span").withField("owners", F.col("owners")))).alias("spans"))
     )
-    known = spans.withColumn("value", F.col("span.value")).join(owners, "value", "left")
-    listed = F.col("span").isNotNull() & ((F.col("span.kind") != "opaque") | (F.col("owners") < example_owners))
-    return known.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"),
-        F.array_sort(F.collect_list(F.when(listed, F.col("span").withField("owners", F.col("owners"))))).alias("spans"),
-    ).select(
+    none = F.array().cast(of_text.schema["spans"].dataType)
+    return found.select("row", "doc_id").join(of_text, "row", "left").withColumn("spans", F.coalesce("spans", none)).select(
         "doc_id", "spans",
         F.size(F.filter("spans", lambda s: s["owners"] < example_owners)).cast("long").alias("n_live"),
         F.size(F.filter("spans", lambda s: s["owners"] >= example_owners)).cast("long").alias("n_example"),
