@@ -80,19 +80,21 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _requests(buckets: int):
-    """Cuts each part's distinct words, which are in order of their hashes, into ranges: one for each bucket."""
-    limits = np.array([(n << 64) // buckets for n in range(1, buckets)], np.uint64)
+    """Cuts each part's distinct words, which are in order of their hashes, into one range for each bucket that they fall into.
 
+    A part asks at most as many buckets as it has words, however many there are.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words, forms, counts = np.frombuffer(row["words"], np.uint64), row["word_forms"], _unpack(row["counts"], "<u4")
-                edges = [0, *np.searchsorted(words, limits).tolist(), len(words)]
+                bucket = ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+                starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                ranges = list(zip(starts.tolist(), [*starts[1:].tolist(), len(words)], strict=True))
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(range(buckets), pa.int32()), "part": pa.array([row["part"]] * buckets, pa.int64()),
-                    "words": [words[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)],
-                    "word_forms": [forms[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)],
-                    "counts": [counts[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)],
+                    "bucket": pa.array(bucket[starts]), "part": pa.array([row["part"]] * len(ranges), pa.int64()),
+                    "words": [words[a:b].tobytes() for a, b in ranges], "word_forms": [forms[a:b] for a, b in ranges],
+                    "counts": [counts[a:b].tobytes() for a, b in ranges],
                 })
 
     return run
@@ -110,13 +112,21 @@ def _answer(table: pa.Table) -> pa.Table:
     by_form = np.concatenate([
         np.bincount(forms[first], weights=total, minlength=FORMS), np.bincount(forms[first][known], minlength=FORMS)]).astype(np.int64)
     ends = np.cumsum([len(r["word_forms"]) for r in requests])
-    answers = [_pack(a) if len(a) else b"" for a in np.split(total[places], ends[:-1])]
+    answers = [_pack(a) for a in np.split(total[places], ends[:-1])]
     bucket = requests[0]["bucket"]
     return pa.table({
         "bucket": pa.array([bucket] * (len(requests) + 1), pa.int32()), "part": pa.array([*[r["part"] for r in requests], None], pa.int64()),
         "totals": pa.array([*answers, by_form.tobytes()], pa.binary())})
 
 
+def _add_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up tokens and types by word form over the buckets of a task."""
+    total = np.zeros(2 * FORMS, np.int64)
+    for batch in batches:
+        total += np.frombuffer(b"".join(batch.column("totals").to_pylist()), np.int64).reshape(-1, 2 * FORMS).sum(axis=0)
+    yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(total)), pa.int32()), "value": total})
+
+
 @dataclass
 class HiddenMarkovModel:
     """Probabilities of first states, of state after state, and of word forms by state."""
@@ -229,7 +239,7 @@ def _score(model: HiddenMarkovModel, tokens: np.ndarray, types: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                counts = np.concatenate([_unpack(a["totals"], "<i8") for a in sorted(row["answers"], key=lambda a: a["bucket"]) if a["totals"]])
+                counts = np.concatenate([_unpack(a["totals"], "<i8") for a in sorted(row["answers"], key=lambda a: a["bucket"])])
                 forms, counts = _unpack(row["forms"], "u1"), counts[_unpack(row["places"], "<u4")]
                 lengths = np.array(row["lengths"])
                 begins = np.cumsum(lengths) - lengths
@@ -260,8 +270,9 @@ def score_texts(documents: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         _requests(buckets), "bucket int, part long, words binary, word_forms binary, counts binary")
     answers = saved(requests.groupBy("bucket").applyInArrow(_answer, "bucket int, part long, totals binary"), "answers")
     by_form = np.zeros(2 * FORMS, np.int64)
-    for row in answers.where("part is null").select("totals").toLocalIterator():
-        by_form += np.frombuffer(row["totals"], np.int64)
+    sums = answers.where("part is null").select("totals").mapInArrow(_add_forms, "place int, value long")
+    for row in sums.groupBy("place").agg(F.sum("value").alias("value")).collect():
+        by_form[row["place"]] = row["value"]
     model = train_states(parts, rounds)
     answered = answers.where("part is not null").groupBy("part").agg(F.collect_list(F.struct("bucket", "totals")).alias("answers"))
     return parts.drop("words", "word_forms", "counts").join(answered, "part").mapInArrow(
