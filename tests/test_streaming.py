@@ -3,15 +3,18 @@ restart from the checkpoint halfway; a closing record far in the future moves th
 
 from __future__ import annotations
 
+import json
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from shoplens.operators import activity, checks, logins, orders
 from shoplens.operators.parse import parse_logs
-from shoplens.plans.stream_jobs import read_online_count, run_online_count
+from shoplens.plans.stream_jobs import online_count_batches, read_online_count, run_online_count
 from shoplens.sources.tables import stream_log_messages
-from shoplens.streaming import jobs, windows
+from shoplens.streaming import folds, jobs, windows
+from shoplens.streaming.replay import _Replay
 from shoplens.streaming.runner import read_appended, run_available
 from tests.logrows import login, logout, messages, order, payment, record
 
@@ -87,6 +90,46 @@ def test_online_count_across_restart(spark, tmp_path):
     assert logins.count_online_users(everything).first().online_users == 0
 
 
+def test_online_count_computes_a_batch_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(delta):
+        computed.add(1)
+        return delta
+
+    changes = spark.createDataFrame([(10, 1), (10, 1), (12, -1)], "s long, d int").select(
+        F.timestamp_seconds("s").alias("ts"), counted.asNondeterministic()("d").alias("delta"))
+    online_count_batches(str(tmp_path))(changes, 0)
+    assert sorted(r.online_users for r in read_online_count(spark, str(tmp_path)).collect()) == [1, 2]
+    assert computed.value == 3
+
+
+class _Stored:
+    """Stands in for a key's stored value and counts how often it is used."""
+
+    value, calls = None, 0
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+
+def test_replay_reads_and_writes_state_once_per_wake_up():
+    stored = _Stored()
+    replay = _Replay(folds.Sessions(), ["ts", "seq", "user_id", "action", "status"])
+    replay.init(SimpleNamespace(getValueState=lambda name, schema: stored))
+    actions = [("LoginReq", minute * 120_000_000) for minute in range(50)] + [("LogoutReq", 50 * 120_000_000)]
+    rows = [(1, json.dumps({"ts": ts, "seq": seq, "user_id": 1, "action": action})) for seq, (action, ts) in enumerate(actions)]
+    timers = SimpleNamespace(getCurrentWatermarkInMs=lambda: 10**9)
+    assert [(r.kind, r.spent) for r in replay.handleInputRows((1,), iter(reversed(rows)), timers)] == [("spend", 120)]
+    assert stored.calls == 2
+
+
 def _order_alerts(spark, folder, batches):
     _stage(spark, folder + "/input", list(enumerate(batches)))
     log = parse_logs(stream_log_messages(spark, folder + "/input/part-*/*.parquet", max_files=1))
