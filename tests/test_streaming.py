@@ -10,7 +10,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from shoplens.operators import activity, checks, logins, orders
-from shoplens.operators.parse import parse_logs
+from shoplens.operators.parse import dated_since, parse_logs
 from shoplens.plans.stream_jobs import online_count_batches, read_online_count, run_online_count
 from shoplens.sources.tables import stream_log_messages
 from shoplens.streaming import folds, jobs, windows
@@ -157,3 +157,32 @@ def test_reused_request_ids_whatever_the_batches(spark, tmp_path):
     # The second failure of order 70 is also a repeated one.
     assert len(once) == sum(frame.count() for frame in expected) + 1
     assert [r[0] for r in once].count("repeated_failure") == 1 and [r[0] for r in once].count("unreserved") == 2
+
+
+def test_expired_reservations_across_restart(spark, tmp_path):
+    source, sink, checkpoint = str(tmp_path / "input/part-*/*.parquet"), str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    batches = list(enumerate([
+        order(1, 1, 0, 70, "Reserve") + order(1, 2, 600, 70, "Reserve") + order(2, 1, 0, 70, "Reserve") + order(3, 1, 0, 71, "Reserve", ok=False),
+        # A payment at the very deadline of the first reservation, one just after it, and one that failed.
+        order(1, 3, HOUR, 80, "Reserve") + order(1, 4, 900, 70, "Paid") + order(2, 2, 900.000001, 70, "Paid") + order(1, 5, HOUR + 5, 80, "Paid", ok=False),
+        [record("OrderActionReq", -1, -1, 0, {"orderId": 1}, "Card", time_text="2100-01-01T00:00:00Z")],
+    ]))
+
+    def run():
+        stream = jobs.stream_expired_reservations(parse_logs(stream_log_messages(spark, source, max_files=1)))
+        assert "TransformWithState" not in stream._jdf.queryExecution().analyzed().toString()
+        run_available(stream, sink, checkpoint, timeout_s=600)
+
+    offset = _stage(spark, str(tmp_path / "input"), batches[:1])
+    run()
+    _stage(spark, str(tmp_path / "input"), batches[1:], offset)
+    run()
+    got = read_appended(spark, sink)
+    assert sorted((r.user_id, r.order_id, r.request_id, (r.deadline - r.reserved_ts).seconds) for r in got.collect()) == [(1, 80, 3, 900), (2, 70, 1, 900)]
+
+
+def test_only_messages_dated_since_a_time_are_parsed(spark):
+    times = ["2026-03-01T23:59:59Z", "2026-03-03T10:00:00Z", "2026-03-02T20:00:00-11:00", "2026-03-0\\u0034T00:00:00Z"]
+    values = [record("LoginReq", 1, n, 0, time_text=text).replace("\\\\u", "\\u") for n, text in enumerate(times)]
+    recent = dated_since(messages(spark, [*values, None, "2027"]), F.lit("2026-03-03 05:00:00").cast("timestamp"))
+    assert sorted(r.request_id for r in parse_logs(recent).collect()) == [1, 2, 3] and recent.count() == 3
