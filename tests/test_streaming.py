@@ -15,7 +15,7 @@ from shoplens.plans.stream_jobs import online_count_batches, read_online_count,
 from shoplens.sources.tables import stream_log_messages
 from shoplens.streaming import folds, jobs, windows
 from shoplens.streaming.replay import _Replay
-from shoplens.streaming.runner import read_appended, run_available
+from shoplens.streaming.runner import finish, read_appended, run_available, start_available
 from tests.logrows import login, logout, messages, order, payment, record
 
 HOUR = 3600.0
@@ -186,3 +186,15 @@ def test_only_messages_dated_since_a_time_are_parsed(spark):
     values = [record("LoginReq", 1, n, 0, time_text=text).replace("\\\\u", "\\u") for n, text in enumerate(times)]
     recent = dated_since(messages(spark, [*values, None, "2027"]), F.lit("2026-03-03 05:00:00").cast("timestamp"))
     assert sorted(r.request_id for r in parse_logs(recent).collect()) == [1, 2, 3] and recent.count() == 3
+
+
+def test_started_streams_run_side_by_side(spark, tmp_path):
+    _stage(spark, str(tmp_path / "input"), [(0, order(1, 1, 0, 70, "Paid")), (1, [record("OrderActionReq", -1, -1, 0, {"orderId": 1}, "Card", time_text="2100-01-01T00:00:00Z")])])
+    log = parse_logs(stream_log_messages(spark, str(tmp_path / "input/part-*/*.parquet"), max_files=1))
+    streams = {"orders": jobs.stream_order_sequence_alerts(log), "requests": jobs.stream_request_violations(log)}
+    started = [start_available(stream, str(tmp_path / name), str(tmp_path / f"{name}-checkpoint")) for name, stream in streams.items()]
+    assert all(query.isActive for query in started)
+    for query in started:
+        finish(query, timeout_s=600)
+    assert {r.reason for r in read_appended(spark, str(tmp_path / "orders")).collect()} == {"paid_without_payment", None}
+    assert read_appended(spark, str(tmp_path / "requests")).count() == 0
